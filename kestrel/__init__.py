@@ -7,4 +7,12 @@ neighbour clustering under Canberra distance, relational building blocks,
 file and database round trips, and restartable streaming jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run inside tasks (pandas UDFs and
+# state functions) travel by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

@@ -9,7 +9,7 @@ rewrites it and applies no batch twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +75,8 @@ def merge_batches(
     spark: SparkSession,
     table: VersionedTable,
     initial: DataFrame,
-    batches: Iterable[tuple[str, Callable[[], DataFrame]]],
+    batches: Sequence[str],
+    rows_of: Callable[[Sequence[str]], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     per_commit: int = 1,
     stop_after: int | None = None,
@@ -83,25 +84,23 @@ def merge_batches(
     """Bring ``table`` up to date with ``batches`` and return its latest version.
 
     ``initial`` becomes version 0 when the table has none. ``batches`` are
-    ``(batch_id, rows)`` in order; those already merged are skipped. Up to
-    ``per_commit`` pending batches are merged per new version.
-    ``stop_after`` ends the run after that many commits.
+    batch ids in order, and ``rows_of(ids)`` returns the rows of those
+    batches (for instance one pruned scan of a folder partitioned by batch).
+    Batches already merged are skipped. Up to ``per_commit`` pending
+    batches are merged per new version. ``stop_after`` ends the run after
+    that many commits.
     """
     if table.latest(spark) is None:
         table.commit(spark, 0, merge(initial.limit(0), initial), [])
     done = set(table.applied(spark))
-    pending = [(b, rows) for b, rows in batches if b not in done]
+    pending = [b for b in batches if b not in done]
     commits = 0
     for i in range(0, len(pending), per_commit):
         if stop_after is not None and commits >= stop_after:
             break
         chunk = pending[i : i + per_commit]
         version = table.latest(spark)
-        current = table.read(spark, version)
-        incoming = chunk[0][1]()
-        for _, rows in chunk[1:]:
-            incoming = incoming.unionByName(rows())
-        merged = merge(current, incoming)
-        table.commit(spark, version + 1, merged, [*table.applied(spark, version), *[b for b, _ in chunk]])
+        merged = merge(table.read(spark, version), rows_of(chunk))
+        table.commit(spark, version + 1, merged, [*table.applied(spark, version), *chunk])
         commits += 1
     return table.read(spark)

@@ -14,14 +14,9 @@ repeats rows:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.merge import VersionedTable
@@ -121,47 +116,55 @@ def upsert_latest_sales(
     return table.read(spark)
 
 
-_PAIR_STATE = T.StructType(
-    [
-        T.StructField("times", T.ArrayType(T.DoubleType())),
-        T.StructField("pair_sum", T.DoubleType()),
-        T.StructField("pairs", T.LongType()),
-    ]
-)
-
-_PAIR_DELTA = T.StructType(
-    [
-        T.StructField("machine_id", T.LongType()),
-        T.StructField("d_sum", T.DoubleType()),
-        T.StructField("d_pairs", T.LongType()),
-    ]
-)
+def sorted_pair_stats(times: Column) -> Column:
+    """Pair sum and pair count of a sorted array of times, in one pass.
 
+    Walking the sorted array, the element at index j adds
+    ``t_j * j - (sum of earlier elements)`` to the sum (tied elements add 0)
+    and, as pairs, the index of the first element equal to it. Returns a
+    struct with fields ``s`` (pair sum) and ``p`` (pair count).
+    """
+    init = F.struct(
+        F.lit(0).alias("i"),
+        F.lit(0.0).alias("prefix"),
+        F.lit(0).alias("first"),
+        F.lit(None).cast("double").alias("prev"),
+        F.lit(0.0).alias("s"),
+        F.lit(0).cast("bigint").alias("p"),
+    )
 
-def pair_totals(times: np.ndarray) -> tuple[float, int]:
-    """Sum of later minus earlier over all strictly ordered pairs, and their count."""
-    t = np.sort(np.asarray(times, dtype=np.float64))
-    lo = np.searchsorted(t, t, side="left")
-    hi = len(t) - np.searchsorted(t, t, side="right")
-    return float(np.sum(t * (lo - hi))), int(np.sum(lo))
-
-
-def _process_update(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    machine_id = key[0]
-    old_times: list[float] = []
-    old_sum, old_pairs = 0.0, 0
-    if state.exists:
-        old_times, old_sum, old_pairs = state.get
-        old_times = list(old_times)
-    new_times = [t for f in frames for t in f["event_seconds"].tolist()]
-    times = np.array(old_times + new_times, dtype=np.float64)
-    total, pairs = pair_totals(times)
-    state.update((times.tolist(), total, pairs))
-    if pairs != old_pairs or total != old_sum:
-        yield pd.DataFrame(
-            {"machine_id": [machine_id], "d_sum": [total - old_sum], "d_pairs": [pairs - old_pairs]}
+    def step(acc: Column, x: Column) -> Column:
+        first = F.when(acc["prev"].isNull() | (x != acc["prev"]), acc["i"]).otherwise(acc["first"])
+        return F.struct(
+            (acc["i"] + 1).alias("i"),
+            (acc["prefix"] + x).alias("prefix"),
+            first.alias("first"),
+            x.alias("prev"),
+            (acc["s"] + x * acc["i"] - acc["prefix"]).alias("s"),
+            (acc["p"] + first).alias("p"),
         )
 
+    return F.aggregate(times, init, step)
+
+
+def pair_deltas(per_process: DataFrame) -> DataFrame:
+    """Per machine, how this micro-batch changed the pair sum and pair count.
+
+    ``per_process`` has one row per process touched by the batch, with all
+    its events so far as ``(event_seconds, batch_ts)``. The batch's own
+    events carry the latest ``batch_ts``; the others came before.
+    """
+    current = F.array_max(F.transform("events", lambda e: e["batch_ts"]))
+    every = F.array_sort(F.transform("events", lambda e: e["event_seconds"]))
+    before = F.array_sort(
+        F.transform(F.filter("events", lambda e: e["batch_ts"] < current), lambda e: e["event_seconds"])
+    )
+    now, then = sorted_pair_stats(every), sorted_pair_stats(before)
+    return per_process.groupBy("machine_id").agg(
+        F.sum(now["s"] - then["s"]).alias("d_sum"),
+        F.sum(now["p"] - then["p"]).cast("bigint").alias("d_pairs"),
+    )
+
 
 def process_time_stream(
     spark: SparkSession,
@@ -172,26 +175,28 @@ def process_time_stream(
 ) -> DataFrame:
     """Maintain the mean pair duration per machine from an event stream, late rows included.
 
-    Each process (machine and run) keeps its event times in Spark's state
-    store. A micro-batch that adds events to a process emits how its pair
-    sum and pair count changed. The running totals per machine are a small
-    versioned table rewritten per batch. No watermark drops rows, so a late
-    event still pairs with the earlier events of its process.
+    A streaming aggregation keeps, per process (machine and run), its event
+    times in Spark's state store, each tagged with the timestamp of the
+    micro-batch that brought it (fixed per batch and restored on replay).
+    Each batch's updated processes give the change in pair sum and pair
+    count, which is folded into a small versioned table of per-machine
+    totals. No watermark drops rows, so a late event still pairs with the
+    earlier events of its process.
     """
     table = VersionedTable(target_root)
     events = _read_stream(spark, landing, EVENT_SCHEMA, files_per_batch)
     usable = (
         events.withColumn("event_seconds", parse_decimal("event_time"))
         .filter(F.col("machine_id").isNotNull() & F.col("process_id").isNotNull() & F.col("event_seconds").isNotNull())
-        .select("machine_id", "process_id", "event_seconds")
+        .select("machine_id", "process_id", "event_seconds", F.current_timestamp().alias("batch_ts"))
     )
-    deltas = usable.groupBy("machine_id", "process_id").applyInPandasWithState(
-        _process_update, _PAIR_DELTA, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout
+    per_process = usable.groupBy("machine_id", "process_id").agg(
+        F.collect_list(F.struct("event_seconds", "batch_ts")).alias("events")
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         done = [v for v in table.committed(spark) if v < batch_id + 1]
-        step = batch.groupBy("machine_id").agg(F.sum("d_sum").alias("d_sum"), F.sum("d_pairs").alias("d_pairs"))
+        step = pair_deltas(batch)
         if done:
             current = table.read(spark, done[-1]).select(
                 "machine_id", F.col("pair_sum").alias("d_sum"), F.col("pairs").alias("d_pairs")
@@ -203,9 +208,9 @@ def process_time_stream(
         table.commit(spark, batch_id + 1, totals, [str(batch_id)])
 
     query = (
-        deltas.writeStream.foreachBatch(fold)
+        per_process.writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
