@@ -396,13 +396,16 @@ def product_price_moving_average(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+# Rows tied on day, id and load time are further ordered by their other
+# columns, as the job does, so that the statement has one answer.
 PRODUCT_PRICE_MOVING_AVERAGE_SQL = f"""
 SELECT id, product_id, sales_date, quantity, price, loaded_at,
        CASE WHEN {VALID_DAY_SQL} THEN CAST(try_strptime(sales_date, '%Y-%m-%d') AS TIMESTAMP) END
          AS timestampCol,
        round(avg(CAST(price AS DOUBLE)) OVER (PARTITION BY product_id
              ORDER BY CASE WHEN {VALID_DAY_SQL} THEN try_strptime(sales_date, '%Y-%m-%d') END
-                      NULLS FIRST, id, loaded_at
+                      NULLS FIRST, id, loaded_at,
+                      sales_date NULLS FIRST, quantity NULLS FIRST, price NULLS FIRST
              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2) AS moved_avg
 FROM product_sales
 """
