@@ -337,3 +337,22 @@ def running_count_before(
         .drop(SEG, LOCAL, OFFSET, SIZE, "__rank")
     )
     return out, ties
+
+
+def moving_average(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    value: Column | str,
+    name: str = "moved_avg",
+    frame: tuple[int, int] = (-2, 0),
+    scale: int = 2,
+    parts: int | None = None,
+) -> DataFrame:
+    """Every input row with the mean of ``value`` over a ROWS frame per group, rounded to ``scale``.
+
+    Rounding is half up. The default frame is the row and the two before
+    it; ``frame=(2, 0)`` is the empty frame, which gives NULL everywhere.
+    """
+    out = rolling_mean(df, keys, order_by, value, "__k_mean", frame=frame, parts=parts)
+    return out.withColumn(name, F.round(F.col("__k_mean"), scale)).drop("__k_mean")

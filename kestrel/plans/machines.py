@@ -257,3 +257,15 @@ def jdbc_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JDBC_IO_SQL = "SELECT machine_id, site, model, installed_on FROM machines"
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct (machine_id, activity_type) pair of the log once, NULL equal to NULL.
+
+    ``distinct`` aggregates map-side first, so a machine with a large share
+    of the events sends only its few distinct pairs through the shuffle.
+    """
+    return machine_events(spark, data_dir).select("machine_id", "activity_type").distinct()
+
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT machine_id, activity_type FROM machine_events"

@@ -12,13 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.dates import exact_iso_timestamp
+from kestrel.functions.dates import exact_iso_timestamp, parse_date
 from kestrel.functions.numbers import round_half_up
 from kestrel.operators.relational import anti_join_by_key, reduced_join, subtract_keeping_duplicates
 from kestrel.operators.validation import split_sales, valid_sales
 from kestrel.operators.versions import latest_sales
 from kestrel.operators.windows import global_row_index as index_rows
-from kestrel.operators.windows import group_row_number, rolling_mean, top_n_per_group
+from kestrel.operators.windows import group_row_number, moving_average, rolling_mean, top_n_per_group
 from kestrel.session import ensure_checkpoint_dir, read_table, scratch_path
 from kestrel.sources.files import bucketed_save, parquet_round_trip, sequence_file_round_trip
 
@@ -390,8 +390,8 @@ def product_price_moving_average(spark: SparkSession, data_dir: str) -> DataFram
     """Every line with its parsed day and the rounded mean price of it and the two before."""
     df = sales(spark, data_dir).withColumn("timestampCol", exact_iso_timestamp("sales_date"))
     order = [F.col("timestampCol").asc_nulls_first(), F.col("id").asc(), F.col("loaded_at").asc()]
-    avg = rolling_mean(df, ["product_id"], order, "price", "__avg", BACK_FRAME)
-    return avg.withColumn("moved_avg", round_half_up(F.col("__avg"), 2)).select(
+    avg = moving_average(df, ["product_id"], order, "price", "moved_avg", BACK_FRAME, scale=2)
+    return avg.select(
         "id", "product_id", "sales_date", "quantity", "price", "loaded_at", "timestampCol", "moved_avg"
     )
 
@@ -541,3 +541,24 @@ def sequence_file_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEQUENCE_FILE_IO_SQL = "SELECT product_id, product_name FROM products"
+
+
+def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's day text read with the exact ``yyyy-MM-dd`` layout as a timestamp, NULL otherwise.
+
+    ``try_to_timestamp`` returns NULL for text it cannot read instead of
+    failing, whatever the ANSI setting; the layout check rejects
+    surrounding spaces and single-digit fields.
+    """
+    return sales(spark, data_dir).select(
+        "id", "sales_date", exact_iso_timestamp("sales_date").alias("sale_ts"),
+        parse_date("sales_date", "dd.MM.yyyy").alias("sale_ts_dotted"),
+    )
+
+
+PARSE_SALE_DATES_SQL = f"""
+SELECT id, sales_date,
+       CASE WHEN {VALID_DAY_SQL} THEN CAST(try_strptime(sales_date, '%Y-%m-%d') AS TIMESTAMP) END AS sale_ts,
+       CAST(try_strptime(sales_date, '%d.%m.%Y') AS TIMESTAMP) AS sale_ts_dotted
+FROM product_sales
+"""

@@ -73,6 +73,8 @@ CASES = {
     "partitioned_write": (machines.partitioned_write_end_events, machines.PARTITIONED_WRITE_SQL),
     "jdbc_io": (machines.jdbc_io, machines.JDBC_IO_SQL),
     "filter_in": (points.filter_in, points.FILTER_IN_SQL),
+    "distinct_rows": (machines.distinct_rows, machines.DISTINCT_ROWS_SQL),
+    "parse_date": (sales.parse_sale_dates, sales.PARSE_SALE_DATES_SQL),
     "repartition_table": (points.repartition_table, points.REPARTITION_TABLE_SQL),
     "stride_seeds": (points.stride_seeds, points.STRIDE_SEEDS_SQL),
     "canberra_distances": (points.canberra_distances, points.CANBERRA_DISTANCES_SQL),
