@@ -309,13 +309,16 @@ def running_count_before(
     order_col: str,
     name: str,
     parts: int | None = None,
+    position: str | None = None,
 ) -> tuple[DataFrame, str]:
     """Per row, how many rows of its group have a strictly smaller ``order_col``.
 
     Also returns the name of a column holding how many rows of the group
     share the row's value. Rows with equal ``(keys, order_col)`` always land
     in one range segment, so ``rank() - 1`` within the segment plus the
-    group's count in earlier segments is exact.
+    group's count in earlier segments is exact. With ``position`` given, the
+    row's 1-based place in its group's order is kept under that name (tied
+    rows in either order, fixed by the one written copy).
     """
     parts = parts or shuffle_parts(df.sparkSession)
     ties = f"{name}_ties"
@@ -334,9 +337,53 @@ def running_count_before(
     out = (
         null_safe_join(local, F.broadcast(offsets), [SEG, *keys], "left")
         .withColumn(name, (F.col("__rank") + F.coalesce(F.col(OFFSET), F.lit(0))).cast("bigint"))
-        .drop(SEG, LOCAL, OFFSET, SIZE, "__rank")
     )
-    return out, ties
+    if position is not None:
+        out = out.withColumn(
+            position, (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("bigint")
+        )
+    return out.drop(SEG, LOCAL, OFFSET, SIZE, "__rank"), ties
+
+
+def weighted_count_below(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    weight: str,
+    lt_name: str,
+    le_name: str,
+    parts: int | None = None,
+) -> DataFrame:
+    """Per row, the summed ``weight`` of its group's rows ordered below it, and at or below it.
+
+    Rows of weight 0 act as probes: each learns how many weighted rows of
+    its group lie under its value without being counted itself, which is
+    an as-of lookup done as one sort. The work is balanced under skew like
+    ``running_count_before``: equal ``(keys, order_col)`` rows share a range
+    segment, and groups crossing segments add the weight of the earlier
+    segments from a table of at most one row per segment.
+    """
+    parts = parts or shuffle_parts(df.sparkSession)
+    order = [F.col(order_col).asc_nulls_first()]
+    sort_all = [F.col(k).asc_nulls_first() for k in keys] + order
+    seg = df.repartitionByRange(parts, *sort_all).withColumn(SEG, F.spark_partition_id())
+    wl = Window.partitionBy(SEG, *keys).orderBy(*order)
+    w = F.col(weight).cast("bigint")
+    local = (
+        seg.withColumn(LOCAL, F.row_number().over(wl))
+        .withColumn("__k_cum", F.sum(w).over(wl))
+        .withColumn("__k_eq", F.sum(w).over(Window.partitionBy(SEG, *keys, order_col)))
+        .withColumn(SIZE, F.sum(w).over(Window.partitionBy(SEG, *keys)))
+    )
+    local = _materialize(local, "weighted-count")
+    offsets = _span_offsets(local, keys)
+    off = F.coalesce(F.col(OFFSET), F.lit(0))
+    return (
+        null_safe_join(local, F.broadcast(offsets), [SEG, *keys], "left")
+        .withColumn(le_name, (F.col("__k_cum") + off).cast("bigint"))
+        .withColumn(lt_name, (F.col("__k_cum") - F.col("__k_eq") + off).cast("bigint"))
+        .drop(SEG, LOCAL, OFFSET, SIZE, "__k_cum", "__k_eq")
+    )
 
 
 def moving_average(

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.durations import avg_process_time, avg_process_time_text_order, process_pair_stats
+from kestrel.operators.durations import (
+    avg_process_time,
+    avg_process_time_text_order,
+    pair_duration_quantiles,
+    process_pair_stats,
+)
 from kestrel.operators.relational import broadcast_if_small, cogroup as cogroup_sides, distinct_pairs
 from kestrel.operators.validation import split_machine_events, usable_machine_events
 from kestrel.session import read_table, scratch_path
@@ -59,6 +64,19 @@ GROUP BY a.machine_id
 """
 
 
+def approx_process_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine: exact pair count, and pair durations near the median and 90th percentile.
+
+    Pairs are those of ``avg_process_time_per_machine``. Each returned
+    duration is one of the machine's pair durations whose rank is within 1%
+    of the pair count from the quantile's rank.
+    """
+    usable = usable_machine_events(machine_events(spark, data_dir))
+    return pair_duration_quantiles(
+        usable, "machine_id", "process_id", "event_seconds", (0.5, 0.9), ("p50", "p90"), rank_error=0.01
+    )
+
+
 def avg_process_time_text_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events paired by comparing their raw time text, differences taken as numbers."""
     return avg_process_time_text_order(

@@ -7,7 +7,8 @@ import os
 import duckdb
 import pytest
 
-from kestrel.plans import sales
+from kestrel.operators.durations import pair_duration_quantiles
+from kestrel.plans import machines, sales
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -51,3 +52,74 @@ def test_price_median_rank_within_one_percent(spark, folder):
         lo, hi = min(ranks), max(ranks)
         target, slack = 0.5 * n, 0.01 * n
         assert lo - slack <= target <= hi + slack, (pid, lo, hi, n)
+
+
+def _rank_range(sorted_vals, v):
+    import bisect
+
+    return bisect.bisect_left(sorted_vals, v) + 1, bisect.bisect_right(sorted_vals, v)
+
+
+def _check_quantile(vals, v, q, err=0.01):
+    """``v`` is one of ``vals`` and one of its ranks is within ``err * n`` of ``q * n``;
+    where that window holds no whole rank, a rank next to ``q * n``."""
+    n = len(vals)
+    lo, hi = _rank_range(vals, v)
+    assert lo <= hi, ("not a contribution", v)
+    target, slack = q * n, err * n
+    window = [r for r in range(lo, hi + 1) if abs(r - target) <= slack]
+    if any(abs(r - target) <= slack for r in range(1, n + 1)):
+        assert window, (lo, hi, n, q)
+    else:
+        assert any(abs(r - target) < 1 for r in range(lo, hi + 1)), (lo, hi, n, q)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_process_time_quantiles_rank_window(spark, folder):
+    root = os.environ["TEST_DATA_DIR"]
+    path = os.path.join(root, folder)
+    got = {r["machine_id"]: (r["pairs"], r["p50"], r["p90"])
+           for r in machines.approx_process_time_quantiles(spark, path).collect()}
+    con = duckdb.connect()
+    usable = machines.USABLE_SQL.replace("FROM machine_events", f"FROM read_parquet('{path}/machine_events.parquet')")
+    per = {}
+    for m, d in con.execute(
+        f"""WITH u AS ({usable})
+            SELECT a.machine_id, b.event_seconds - a.event_seconds FROM u a JOIN u b
+            ON a.machine_id = b.machine_id AND a.process_id = b.process_id AND b.event_seconds > a.event_seconds"""
+    ).fetchall():
+        per.setdefault(m, []).append(d)
+    assert set(got) == set(per)
+    for m, vals in per.items():
+        vals.sort()
+        pairs, p50, p90 = got[m]
+        assert pairs == len(vals)
+        _check_quantile(vals, p50, 0.5)
+        _check_quantile(vals, p90, 0.9)
+
+
+def test_pair_quantiles_small_inputs(spark):
+    # Ties, repeated rows, NULL keys and one long process spread over many range segments.
+    rows = [(1, 1, 0.0), (1, 1, 0.0), (1, 1, 5.0), (1, 1, 5.0), (1, 1, 7.5), (1, 2, 3.0), (1, 2, 3.0),
+            (2, 1, 1.0), (2, 1, 4.0), (3, 1, 2.0), (None, 1, 1.0), (4, None, 1.0), (4, 1, None)]
+    rows += [(5, 9, float(i % 37) + 0.25 * (i % 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "m bigint, p bigint, t double")
+    got = {r["m"]: (r["pairs"], r["p50"], r["p90"])
+           for r in pair_duration_quantiles(df, "m", "p", "t", (0.5, 0.9), ("p50", "p90")).collect()}
+    procs = {}
+    for m, p, t in rows:
+        if m is not None and p is not None and t is not None:
+            procs.setdefault((m, p), []).append(t)
+    per = {}
+    for (m, _), ts in procs.items():
+        per.setdefault(m, []).extend(b - a for a in ts for b in ts if b > a)
+    per = {m: sorted(v) for m, v in per.items() if v}
+    assert set(got) == set(per) == {1, 2, 5}
+    for m, vals in per.items():
+        pairs, p50, p90 = got[m]
+        assert pairs == len(vals)
+        _check_quantile(vals, p50, 0.5)
+        _check_quantile(vals, p90, 0.9)
+    assert got[2] == (1, 3.0, 3.0)
+    empty = spark.createDataFrame([], "m bigint, p bigint, t double")
+    assert pair_duration_quantiles(empty, "m", "p", "t").count() == 0

@@ -19,6 +19,7 @@ from kestrel.operators.windows import (
     group_row_number,
     rolling_mean,
     top_n_per_group,
+    weighted_count_below,
 )
 from kestrel.plans.ingest import CITY_SCHEMA, ingest_cities
 from kestrel.sources.files import read_headerless, write_csv
@@ -221,3 +222,19 @@ def test_csv_round_trip_keeps_null_empty_and_spaces(spark):
     write_csv(df, f"{root}/csv", sep=";")
     got = ingest_cities(spark, f"{root}/csv", f"{root}/parquet")
     assert_rows_match(rows_of(got), rows)
+
+
+def test_weighted_count_below_matches_brute_force(spark):
+    # Events (weight 1) and probes (weight 0) in groups, one group large enough to cross range segments.
+    rows = [("a", float(v), 1) for v in (1, 1, 2, 3, 3, 3, 7)] + [("a", float(v), 0) for v in (0, 1, 2.5, 3, 9)]
+    rows += [("b", float(i % 11), 1) for i in range(200)] + [("b", float(v), 0) for v in (-1, 0, 5, 5.5, 10, 11)]
+    rows += [(None, 1.0, 1), (None, 2.0, 0), ("c", 4.0, 0)]
+    df = spark.createDataFrame(rows, "g string, x double, w int")
+    got = weighted_count_below(df, ["g"], "x", "w", "lt", "le", parts=6)
+    expect = []
+    for g, x, w in rows:
+        same = [(x2, w2) for g2, x2, w2 in rows if g2 == g]
+        lt = sum(w2 for x2, w2 in same if x2 < x)
+        le = sum(w2 for x2, w2 in same if x2 <= x)
+        expect.append((g, x, w, lt, le))
+    assert_rows_match(rows_of(got.select("g", "x", "w", "lt", "le")), expect)
