@@ -15,6 +15,11 @@ runs. So the segmented table, with its local results, is written once to
 the session's shared checkpoint storage, and every fix-up is read from that
 one copy. This also cuts the lineage, so a lost executor re-reads the
 written table instead of recomputing the shuffle.
+
+Only groups that are actually large pay for this. One partially aggregated
+pass counts the rows per group; groups above ``HOT_GROUP_ROWS`` take the
+segmented path, and all others a plain window, where each group fits one
+task and no sampling pass or write is needed.
 """
 
 from __future__ import annotations
@@ -38,6 +43,12 @@ SIZE = "__k_size"
 GRN = "__k_grn"
 VAL = "__k_val"
 
+# Groups with more rows than this take the range-segmented path; a plain
+# window handles every smaller group within one task.
+HOT_GROUP_ROWS = 1_000_000
+# Most hot-group keys broadcast for the split; beyond it every group is segmented.
+MAX_HOT_GROUPS = 100_000
+
 _ORDERABLE = (
     T.NumericType,
     T.StringType,
@@ -84,6 +95,45 @@ def null_safe_join(
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
+def split_hot_groups(
+    df: DataFrame, keys: Sequence[str], hot_rows: int | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """``(plain, hot)``: the rows of groups with at most ``hot_rows`` rows, and of larger groups.
+
+    A side is None when it is empty. Group sizes come from one partially
+    aggregated pass. There are at most ``rows / hot_rows`` hot groups; their
+    keys (checked to be at most ``MAX_HOT_GROUPS``) are broadcast, so the
+    split itself moves no rows. ``hot_rows=0`` treats every group as hot.
+    """
+    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
+    if hot_rows <= 0:
+        return None, df
+    big = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__k_gsize"))
+        .filter(F.col("__k_gsize") > hot_rows)
+        .select(*keys)
+    )
+    found = big.limit(MAX_HOT_GROUPS + 1).collect()
+    if not found:
+        return df, None
+    if len(found) > MAX_HOT_GROUPS:
+        return None, df
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(found, big.schema))
+    return (
+        null_safe_join(df, hot_keys, list(keys), "left_anti"),
+        null_safe_join(df, hot_keys, list(keys), "left_semi"),
+    )
+
+
+def _union_parts(parts: Sequence[DataFrame | None]) -> DataFrame:
+    present = [p for p in parts if p is not None]
+    out = present[0]
+    for more in present[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def top_n_per_group(
     df: DataFrame,
     keys: Sequence[str],
@@ -204,6 +254,7 @@ def group_row_number(
     order_by: Sequence[Column | str],
     name: str = "rn",
     parts: int | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """``row_number()`` within each group of ``keys``, balanced under skew.
 
@@ -214,13 +265,19 @@ def group_row_number(
     orders = _as_orders(order_by)
     used = list(keys) + [c for c in order_by if isinstance(c, str)]
     orders = orders + tiebreak_orders(df, used)
-    local = _segmented_windows(df, keys, orders, parts, {}, "group-row-number")
-    offsets = _span_offsets(local, keys)
-    return (
-        null_safe_join(local, F.broadcast(offsets), [SEG, *keys], "left")
-        .withColumn(name, (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("bigint"))
-        .drop(SEG, LOCAL, OFFSET, SIZE)
-    )
+    plain, hot = split_hot_groups(df, keys, hot_rows)
+    if plain is not None:
+        w = Window.partitionBy(*keys).orderBy(*orders)
+        plain = plain.withColumn(name, F.row_number().over(w).cast("bigint"))
+    if hot is not None:
+        local = _segmented_windows(hot, keys, orders, parts, {}, "group-row-number")
+        offsets = _span_offsets(local, keys)
+        hot = (
+            null_safe_join(local, F.broadcast(offsets), [SEG, *keys], "left")
+            .withColumn(name, (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("bigint"))
+            .drop(SEG, LOCAL, OFFSET, SIZE)
+        )
+    return _union_parts([plain, hot])
 
 
 def rolling_mean(
@@ -231,6 +288,7 @@ def rolling_mean(
     name: str,
     frame: tuple[int, int] = (-2, 0),
     parts: int | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Mean of the non-NULL ``value`` over a ROWS frame within each group.
 
@@ -251,8 +309,14 @@ def rolling_mean(
     orders = _as_orders(order_by)
     used = list(keys) + [c for c in order_by if isinstance(c, str)]
     orders = orders + tiebreak_orders(df, used)
+    plain, hot = split_hot_groups(df, keys, hot_rows)
+    if plain is not None:
+        w = Window.partitionBy(*keys).orderBy(*orders).rowsBetween(start, end)
+        plain = plain.withColumn(name, F.avg(v).over(w))
+    if hot is None:
+        return plain
     local = _segmented_windows(
-        df.withColumn(VAL, v),
+        hot.withColumn(VAL, v),
         keys,
         orders,
         parts,
@@ -296,11 +360,12 @@ def rolling_mean(
     )
     total_num = F.col(NUM) + F.coalesce(F.col("__c_num"), F.lit(0))
     total_sum = F.coalesce(F.col(SUM), F.lit(0.0)) + F.coalesce(F.col("__c_sum"), F.lit(0.0))
-    return (
+    hot = (
         null_safe_join(local, F.broadcast(fixes), [SEG, *keys, LOCAL], "left")
         .withColumn(name, F.when(total_num > 0, total_sum / total_num))
         .drop(SEG, LOCAL, SUM, NUM, SIZE, VAL, "__c_sum", "__c_num")
     )
+    return _union_parts([plain, hot])
 
 
 def running_count_before(
@@ -310,6 +375,7 @@ def running_count_before(
     name: str,
     parts: int | None = None,
     position: str | None = None,
+    hot_rows: int | None = None,
 ) -> tuple[DataFrame, str]:
     """Per row, how many rows of its group have a strictly smaller ``order_col``.
 
@@ -323,8 +389,18 @@ def running_count_before(
     parts = parts or shuffle_parts(df.sparkSession)
     ties = f"{name}_ties"
     order = [F.col(order_col).asc_nulls_first()]
+    plain, hot = split_hot_groups(df, keys, hot_rows)
+    if plain is not None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        plain = plain.withColumn(name, (F.rank().over(w) - 1).cast("bigint")).withColumn(
+            ties, F.count(F.lit(1)).over(Window.partitionBy(*keys, order_col))
+        )
+        if position is not None:
+            plain = plain.withColumn(position, F.row_number().over(w).cast("bigint"))
+    if hot is None:
+        return plain, ties
     sort_all = [F.col(k).asc_nulls_first() for k in keys] + order
-    seg = df.repartitionByRange(parts, *sort_all).withColumn(SEG, F.spark_partition_id())
+    seg = hot.repartitionByRange(parts, *sort_all).withColumn(SEG, F.spark_partition_id())
     wl = Window.partitionBy(SEG, *keys).orderBy(*order)
     local = (
         seg.withColumn(LOCAL, F.row_number().over(wl))
@@ -342,7 +418,7 @@ def running_count_before(
         out = out.withColumn(
             position, (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("bigint")
         )
-    return out.drop(SEG, LOCAL, OFFSET, SIZE, "__rank"), ties
+    return _union_parts([plain, out.drop(SEG, LOCAL, OFFSET, SIZE, "__rank")]), ties
 
 
 def weighted_count_below(
@@ -353,6 +429,7 @@ def weighted_count_below(
     lt_name: str,
     le_name: str,
     parts: int | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Per row, the summed ``weight`` of its group's rows ordered below it, and at or below it.
 
@@ -365,10 +442,21 @@ def weighted_count_below(
     """
     parts = parts or shuffle_parts(df.sparkSession)
     order = [F.col(order_col).asc_nulls_first()]
+    w = F.col(weight).cast("bigint")
+    plain, hot = split_hot_groups(df, keys, hot_rows)
+    if plain is not None:
+        cum = F.sum(w).over(Window.partitionBy(*keys).orderBy(*order))
+        plain = (
+            plain.withColumn(le_name, cum.cast("bigint"))
+            .withColumn(
+                lt_name, (F.col(le_name) - F.sum(w).over(Window.partitionBy(*keys, order_col))).cast("bigint")
+            )
+        )
+    if hot is None:
+        return plain
     sort_all = [F.col(k).asc_nulls_first() for k in keys] + order
-    seg = df.repartitionByRange(parts, *sort_all).withColumn(SEG, F.spark_partition_id())
+    seg = hot.repartitionByRange(parts, *sort_all).withColumn(SEG, F.spark_partition_id())
     wl = Window.partitionBy(SEG, *keys).orderBy(*order)
-    w = F.col(weight).cast("bigint")
     local = (
         seg.withColumn(LOCAL, F.row_number().over(wl))
         .withColumn("__k_cum", F.sum(w).over(wl))
@@ -378,12 +466,13 @@ def weighted_count_below(
     local = _materialize(local, "weighted-count")
     offsets = _span_offsets(local, keys)
     off = F.coalesce(F.col(OFFSET), F.lit(0))
-    return (
+    hot = (
         null_safe_join(local, F.broadcast(offsets), [SEG, *keys], "left")
         .withColumn(le_name, (F.col("__k_cum") + off).cast("bigint"))
         .withColumn(lt_name, (F.col("__k_cum") - F.col("__k_eq") + off).cast("bigint"))
         .drop(SEG, LOCAL, OFFSET, SIZE, "__k_cum", "__k_eq")
     )
+    return _union_parts([plain, hot])
 
 
 def moving_average(
@@ -395,11 +484,12 @@ def moving_average(
     frame: tuple[int, int] = (-2, 0),
     scale: int = 2,
     parts: int | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Every input row with the mean of ``value`` over a ROWS frame per group, rounded to ``scale``.
 
     Rounding is half up. The default frame is the row and the two before
     it; ``frame=(2, 0)`` is the empty frame, which gives NULL everywhere.
     """
-    out = rolling_mean(df, keys, order_by, value, "__k_mean", frame=frame, parts=parts)
+    out = rolling_mean(df, keys, order_by, value, "__k_mean", frame=frame, parts=parts, hot_rows=hot_rows)
     return out.withColumn(name, F.round(F.col("__k_mean"), scale)).drop("__k_mean")

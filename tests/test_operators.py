@@ -18,6 +18,7 @@ from kestrel.operators.windows import (
     global_row_index,
     group_row_number,
     rolling_mean,
+    running_count_before,
     top_n_per_group,
     weighted_count_below,
 )
@@ -110,21 +111,24 @@ def skewed(spark):
     return spark.createDataFrame(rows, "g bigint, o bigint, v double")
 
 
+@pytest.mark.parametrize("hot_rows", [0, 50, None])
 @pytest.mark.parametrize("parts", [1, 3, 16])
-def test_group_row_number_matches_window(spark, parts):
+def test_group_row_number_matches_window(spark, parts, hot_rows):
     df = skewed(spark)
-    got = group_row_number(df, ["g"], [F.col("o").asc(), F.col("v").asc_nulls_first()], "rn", parts=parts)
+    order = [F.col("o").asc(), F.col("v").asc_nulls_first()]
+    got = group_row_number(df, ["g"], order, "rn", parts=parts, hot_rows=hot_rows)
     w = Window.partitionBy("g").orderBy(F.col("o").asc(), F.col("v").asc_nulls_first())
     want = df.withColumn("rn", F.row_number().over(w))
     assert_rows_match(rows_of(got.select("g", "o", "v", "rn")), rows_of(want.select("g", "o", "v", "rn")))
 
 
+@pytest.mark.parametrize("hot_rows", [0, 50])
 @pytest.mark.parametrize("parts", [1, 4, 16])
 @pytest.mark.parametrize("frame", [(-2, 0), (-1, 0), (-5, -1), (0, 0)])
-def test_rolling_mean_matches_window(spark, parts, frame):
+def test_rolling_mean_matches_window(spark, parts, frame, hot_rows):
     df = skewed(spark)
     order = [F.col("o").asc(), F.col("v").asc_nulls_first()]
-    got = rolling_mean(df, ["g"], order, "v", "m", frame=frame, parts=parts)
+    got = rolling_mean(df, ["g"], order, "v", "m", frame=frame, parts=parts, hot_rows=hot_rows)
     w = Window.partitionBy("g").orderBy(*order).rowsBetween(*frame)
     want = df.withColumn("m", F.avg("v").over(w))
     assert_rows_match(rows_of(got.select("g", "o", "v", "m")), rows_of(want.select("g", "o", "v", "m")))
@@ -224,13 +228,14 @@ def test_csv_round_trip_keeps_null_empty_and_spaces(spark):
     assert_rows_match(rows_of(got), rows)
 
 
-def test_weighted_count_below_matches_brute_force(spark):
+@pytest.mark.parametrize("hot_rows", [0, 20, None])
+def test_weighted_count_below_matches_brute_force(spark, hot_rows):
     # Events (weight 1) and probes (weight 0) in groups, one group large enough to cross range segments.
     rows = [("a", float(v), 1) for v in (1, 1, 2, 3, 3, 3, 7)] + [("a", float(v), 0) for v in (0, 1, 2.5, 3, 9)]
     rows += [("b", float(i % 11), 1) for i in range(200)] + [("b", float(v), 0) for v in (-1, 0, 5, 5.5, 10, 11)]
     rows += [(None, 1.0, 1), (None, 2.0, 0), ("c", 4.0, 0)]
     df = spark.createDataFrame(rows, "g string, x double, w int")
-    got = weighted_count_below(df, ["g"], "x", "w", "lt", "le", parts=6)
+    got = weighted_count_below(df, ["g"], "x", "w", "lt", "le", parts=6, hot_rows=hot_rows)
     expect = []
     for g, x, w in rows:
         same = [(x2, w2) for g2, x2, w2 in rows if g2 == g]
@@ -238,3 +243,18 @@ def test_weighted_count_below_matches_brute_force(spark):
         le = sum(w2 for x2, w2 in same if x2 <= x)
         expect.append((g, x, w, lt, le))
     assert_rows_match(rows_of(got.select("g", "x", "w", "lt", "le")), expect)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 50, None])
+def test_running_count_before_matches_rank(spark, hot_rows):
+    df = skewed(spark).filter(F.col("v").isNotNull())
+    got, ties = running_count_before(df, ["g"], "v", "lo", parts=5, position="pos", hot_rows=hot_rows)
+    w = Window.partitionBy("g").orderBy("v")
+    want = df.withColumn("lo", F.rank().over(w) - 1).withColumn(
+        "eq", F.count(F.lit(1)).over(Window.partitionBy("g", "v"))
+    )
+    assert_rows_match(rows_of(got.select("g", "o", "v", "lo", ties)), rows_of(want.select("g", "o", "v", "lo", "eq")))
+    # Positions number each group 1..n, and tied rows sit after all strictly earlier ones.
+    for r in got.groupBy("g").agg(F.sort_array(F.collect_list("pos")).alias("ps"), F.count("*").alias("n")).collect():
+        assert r["ps"] == list(range(1, r["n"] + 1))
+    assert got.filter((F.col("pos") <= F.col("lo")) | (F.col("pos") > F.col("lo") + F.col(ties))).count() == 0
