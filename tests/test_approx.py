@@ -123,3 +123,34 @@ def test_pair_quantiles_small_inputs(spark):
     assert got[2] == (1, 3.0, 3.0)
     empty = spark.createDataFrame([], "m bigint, p bigint, t double")
     assert pair_duration_quantiles(empty, "m", "p", "t").count() == 0
+
+
+@pytest.mark.parametrize("seed,rank_error,hot_rows", [(1, 0.0, None), (2, 0.0, 0), (3, 0.05, 40)])
+def test_pair_quantiles_random_against_brute_force(spark, seed, rank_error, hot_rows):
+    """Random logs with ties, repeats and one large process; an error of 0 demands the exact rank."""
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for m in range(4):
+        for p in range(rnd.randint(1, 6)):
+            size = rnd.choice([1, 2, 3, 5, 8])
+            rows += [(m, p, float(rnd.randint(0, 12))) for _ in range(size)]
+    rows += [(9, 0, float(rnd.randint(0, 60)) / 4) for _ in range(150)]
+    rows += rows[: 10]
+    df = spark.createDataFrame(rows, "m bigint, p bigint, t double")
+    got = {r["m"]: (r["pairs"], r["p50"], r["p90"])
+           for r in pair_duration_quantiles(df, "m", "p", "t", rank_error=rank_error, hot_rows=hot_rows).collect()}
+    procs = {}
+    for m, p, t in rows:
+        procs.setdefault((m, p), []).append(t)
+    per = {}
+    for (m, _), ts in procs.items():
+        per.setdefault(m, []).extend(b - a for a in ts for b in ts if b > a)
+    per = {m: sorted(v) for m, v in per.items() if v}
+    assert set(got) == set(per)
+    for m, vals in per.items():
+        pairs, p50, p90 = got[m]
+        assert pairs == len(vals)
+        _check_quantile(vals, p50, 0.5, rank_error)
+        _check_quantile(vals, p90, 0.9, rank_error)
