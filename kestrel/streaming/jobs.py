@@ -44,6 +44,25 @@ SALES_SCHEMA = T.StructType(
 )
 
 
+# Spark's built-in state store keeps all state in executor memory.
+_IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a state store.
+
+    Deduplication keys and per-process event times grow with the stream,
+    beyond what executor memory holds. RocksDB keeps state on the executors'
+    local disks and checkpoints changes to the query's checkpoint folder.
+    A restarted query keeps the store recorded in its checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _IN_MEMORY_STATE) == _IN_MEMORY_STATE:
+        spark.conf.set(key, _ROCKSDB_STATE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _read_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(schema)
@@ -69,6 +88,7 @@ def dedup_events(
     ``lateness`` past it, and the state stays bounded. Input must arrive
     in arrival-time order up to ``lateness``.
     """
+    use_disk_backed_state(spark)
     stream = _read_stream(spark, landing, EVENT_SCHEMA, files_per_batch)
     distinct = stream.withWatermark("received_at", lateness).dropDuplicates(
         ["machine_id", "process_id", "activity_type", "event_time", "received_at"]
@@ -184,6 +204,7 @@ def process_time_stream(
     earlier events of its process.
     """
     table = VersionedTable(target_root)
+    use_disk_backed_state(spark)
     events = _read_stream(spark, landing, EVENT_SCHEMA, files_per_batch)
     usable = (
         events.withColumn("event_seconds", parse_decimal("event_time"))
