@@ -93,3 +93,21 @@ def test_cached_copy_is_released(spark, sf001):
     machines.cached_reuse(spark, sf001).collect()
     cached = spark.sparkContext._jsc.sc().getPersistentRDDs()
     assert cached.size() == 0
+
+
+def test_only_large_groups_take_the_segmented_path(spark):
+    from kestrel.operators.windows import running_count_before
+
+    # Made-up table: group 1 holds 300 rows, the others a few each.
+    rows = [(1, float(i % 17)) for i in range(300)] + [(g, float(i)) for g in range(2, 40) for i in range(3)]
+    df = spark.createDataFrame(rows, "g bigint, t double")
+    plain, _ = running_count_before(df, ["g"], "t", "lo")
+    plain_plan = plan_of(plain)
+    assert "rangepartitioning" not in plain_plan.lower()
+    assert "Exchange hashpartitioning(g" in plain_plan
+    mixed, _ = running_count_before(df, ["g"], "t", "lo", hot_rows=100)
+    mixed_plan = plan_of(mixed)
+    # The hot group's part is read back from its written copy; the rest is a plain window.
+    assert "FileScan parquet" in mixed_plan and "BroadcastHashJoin" in mixed_plan
+    assert mixed.filter(F.col("g") == 1).count() == 300
+    assert mixed.count() == plain.count() == len(rows)
