@@ -31,7 +31,7 @@ def new_file(folder: str, ending: str):
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"part-{uuid.uuid4().hex}{ending}"
-    return store.open_output_stream(f"{path}/{name}"), f"{folder}/{name}"
+    return store.open_output_stream(f"{path}/{name}", compression=None), f"{folder}/{name}"
 
 
 def open_file(address: str):
