@@ -97,21 +97,16 @@ class ToxicityScorer:
         return np.concatenate(out)
 
 
-def _fit(texts: list[str], toxic: np.ndarray, langs: list[str | None], seed: int, epochs: int) -> ToxicityModel:
+def _fit(parts: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], seed: int, epochs: int) -> ToxicityModel:
+    """Train on texts given as the buckets of their words."""
     rng = np.random.default_rng(seed)
-    memo = _Buckets(None)
-    parts = []
-    for lo, hi in text_batches(texts):
-        words, counts = flat_words(texts[lo:hi])
-        numbers = memo.numbers(words)
-        parts += np.split(memo.at[numbers], np.cumsum(counts)[:-1])
     # Only words of several texts get an embedding; all others respond like a blank.
     once = [np.unique(p) for p in parts]
     total = np.bincount(np.concatenate(once), minlength=_BUCKETS)
     bad = np.bincount(np.concatenate([o for o, t in zip(once, toxic) if t] or [np.zeros(0, np.int64)]), minlength=_BUCKETS)
     known = np.flatnonzero(total >= 5)
-    place = np.full(_BUCKETS, len(known))
-    place[known] = np.arange(len(known))
+    place = np.full(_BUCKETS, len(known), np.int32)
+    place[known] = np.arange(len(known), dtype=np.int32)
     parts = [place[p] for p in parts]
 
     base = (toxic.sum() + 1) / (len(toxic) + 2)
@@ -208,11 +203,23 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, seed:
     share = min(1.0, texts / max(1, marked.count()))
     chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     sample = docs.select("doc_id", "text", "lang").where(F.coalesce(F.char_length("text"), F.lit(0)) <= TRAINING_CHARS)
-    rows = sample.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toPandas()
-    if not len(rows):
-        rows.loc[0] = [0, "", None, 0]
-    langs = [x if isinstance(x, str) else None for x in rows["lang"]]
-    return _fit([t or "" for t in rows["text"]], rows["toxic"].to_numpy(np.int64), langs, seed, epochs)
+
+    def hashed(batches):
+        import pyarrow as pa
+
+        memo = _Buckets(None)
+        for batch in batches:
+            words, counts = flat_words(batch.column(0).to_pylist())
+            numbers = memo.numbers(words)
+            parts = np.split(memo.at[numbers].astype(np.int32), np.cumsum(counts)[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts][: len(counts)], pa.binary()), *batch.columns[1:]], names=["words", "doc_id", "lang", "toxic"])
+
+    # The driver gets the hashed words of the chosen texts only, a few megabytes.
+    rows = sample.join(F.broadcast(chosen), "doc_id").select("text", "doc_id", "lang", F.col("toxic").cast("int").alias("toxic"))
+    rows = rows.mapInArrow(hashed, "words binary, doc_id long, lang string, toxic int").toArrow().sort_by([("doc_id", "ascending"), ("words", "ascending")])
+    parts = [np.frombuffer(w.as_buffer(), np.int32) for w in rows["words"]] or [np.zeros(0, np.int32)]
+    toxic = rows["toxic"].to_numpy().astype(np.int64) if len(rows) else np.zeros(1, np.int64)
+    return _fit(parts, toxic, rows["lang"].to_pylist() or [None], seed, epochs)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
