@@ -26,6 +26,8 @@ HEADER_FIELDS = {
     1: ("url", "ip", "date", "mime", "length"),
     2: ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
+#: Payload that one task writes, and with it the usual size of a WARC file before compression.
+TASK_BYTES = 16 << 20
 _READ = 1 << 20
 
 
@@ -234,8 +236,10 @@ def convert_archives(archives: DataFrame, folder: str, key_field: str, least_byt
             out.close()
             yield pa.RecordBatch.from_pydict({"file": [address]})
 
+    # The rows are small but stand for whole payloads, so the number of tasks follows the payloads' size.
+    tasks = 1 + (found.agg(F.sum("payload_bytes")).first()[0] or 0) // TASK_BYTES
     order = ["archive", "offset"]
-    return stored(decided.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, "file string"), "warc-files")
+    return stored(decided.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, "file string"), "warc-files")
 
 
 def read_warc(files: DataFrame, key_field: str) -> DataFrame:
