@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import open_file, stored
 from kestrel.llm.words import WordMemo, flat_words, text_batches
 
 #: Sizes of the hashed vocabulary and of the hashed table of word pairs; they bound the models however large the corpus is.
@@ -43,8 +43,11 @@ def _events(memo: _Buckets, texts: list[str | None]) -> tuple[np.ndarray, np.nda
     return text, word, before, (mixed >> np.uint64(44)).astype(np.int64)
 
 
-def count_models(docs: DataFrame) -> np.ndarray:
-    """Counts over all texts of ``docs`` (text, target): rows are the background and target corpora, columns words, then contexts, then pairs."""
+def count_models(docs: DataFrame) -> DataFrame:
+    """Count words, contexts and pairs over all texts of ``docs`` (text, target): bucket, other, target.
+
+    The table is in shared storage, where every task can read it; its size is bounded by the number of buckets.
+    """
 
     def count(batches):
         import pyarrow as pa
@@ -63,10 +66,24 @@ def count_models(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[0, part]), pa.array(total[1, part])], names=["bucket", "other", "target"])
 
     parts = docs.select("text", "target").mapInArrow(count, "bucket long, other long, target long")
-    sums = parts.groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("target").alias("target")).toPandas()
+    return stored(parts.groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("target").alias("target")), "bucket-counts")
+
+
+def load_models(files: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The counts in the files of a ``count_models`` table, and the scale that makes both corpora equally large.
+
+    Rows are the background and target corpora; columns are words, then contexts, then pairs.
+    """
+    from pyarrow import parquet
+
     found = np.zeros((2, 2 * WORDS + PAIRS), np.float32)
-    found[:, sums["bucket"]] = sums[["other", "target"]].to_numpy().T
-    return found
+    for file in files:
+        with open_file(file) as source:
+            part = parquet.read_table(source)
+        at = part["bucket"].to_numpy()
+        found[0, at], found[1, at] = part["other"].to_numpy(), part["target"].to_numpy()
+    sizes = np.maximum(found[:, :WORDS].sum(axis=1, dtype=np.float64), 1)
+    return found, sizes.min() / sizes
 
 
 def score_texts(memo: _Buckets, model: np.ndarray, scale: np.ndarray, texts: list[str | None], target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,14 +117,12 @@ def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     ids = target.select("doc_id").distinct().withColumn("target", F.lit(1))
     marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(0)).alias("target"))
     marked = stored(marked, "marked-texts")
-    model = count_models(marked)
-    sizes = np.maximum(model[:, :WORDS].sum(axis=1, dtype=np.float64), 1)
-    scale = sizes.min() / sizes
+    files = count_models(marked).inputFiles()
 
     def score(batches):
         import pyarrow as pa
 
-        memo = _Buckets()
+        memo, (model, scale) = _Buckets(), load_models(files)
         for batch in batches:
             texts, own = batch.column(1).to_pylist(), np.array(batch.column(2).to_pylist(), np.int64)
             for lo, hi in text_batches(texts):
