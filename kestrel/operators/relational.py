@@ -53,8 +53,11 @@ def subtract_keeping_duplicates(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def anti_join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left rows whose key occurs nowhere on the right, NULL matching NULL."""
-    return null_safe_join(left, right.select(*keys), list(keys), "left_anti")
+    """Left rows whose key occurs nowhere on the right, NULL matching NULL.
+
+    Keys are reduced before the shuffle, so a key with a large share of the rows arrives once per task.
+    """
+    return null_safe_join(left, right.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def reduced_join(

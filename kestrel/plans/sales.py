@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import exact_iso_timestamp, parse_date
@@ -412,14 +412,16 @@ FROM product_sales
 
 # How many products per category the revenue report keeps.
 TOP_PRODUCTS = 3
+# Relative difference up to which two revenues count as equal.
+REVENUE_TIE = 1e-9
 
 
 def top_products_by_revenue_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-revenue products of each category over current, date-valid lines.
 
-    Revenue is reduced per product first, so the ranking window sees one
-    row per product, and Spark cuts each category to three rows per
-    partition before the shuffle.
+    Revenue is reduced per product first, so the ranking sees one row per
+    product of the catalogue. Revenues that differ by no more than rounding
+    (1e-9 of their size) are tied and rank by product id.
     """
     cur = current_valid_sales(sales(spark, data_dir))
     revenue = (
@@ -427,10 +429,15 @@ def top_products_by_revenue_per_category(spark: SparkSession, data_dir: str) ->
         .groupBy("product_id")
         .agg(F.sum(amount()).alias("revenue"))
     )
+    named = revenue.join(products(spark, data_dir).select("product_id", "product_name", "category"), "product_id")
+    falling = Window.partitionBy("category").orderBy(F.col("revenue").desc(), "product_id")
+    above = F.lag("revenue").over(falling)
+    lower = above - F.col("revenue") > F.greatest(F.abs(above), F.abs("revenue")) * REVENUE_TIE
+    tied = named.withColumn("lower", lower.cast("int")).withColumn("level", F.coalesce(F.sum("lower").over(falling), F.lit(0)))
     ranked = top_n_per_group(
-        revenue.join(products(spark, data_dir).select("product_id", "product_name", "category"), "product_id"),
+        tied,
         ["category"],
-        [F.col("revenue").desc(), F.col("product_id").asc()],
+        [F.col("level").asc(), F.col("product_id").asc()],
         n=TOP_PRODUCTS,
         rank_col="rank_in_category",
     )

@@ -5,8 +5,8 @@ bounded number per micro-batch), keeps its progress in a checkpoint folder
 and writes results so that a restart from that folder neither loses nor
 repeats rows:
 
-- deduplication appends to a Parquet folder through Spark's file sink,
-  whose commit log makes each micro-batch visible exactly once;
+- deduplication writes a folder per micro-batch, which counts once it is
+  complete, and compares new events with stored ones of the same arrival days;
 - upserts and running totals rewrite a versioned table per micro-batch,
   keyed by the batch id, so a batch replayed after a crash overwrites its
   own unfinished version instead of adding to it.
@@ -14,6 +14,9 @@ repeats rows:
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,7 @@ from pyspark.sql import types as T
 from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.merge import VersionedTable
 from kestrel.operators.versions import latest_sales
+from kestrel.session import list_names, path_exists
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -77,32 +81,51 @@ def dedup_events(
     landing: str,
     output: str,
     checkpoint: str,
-    lateness: str = "3 days",
     files_per_batch: int = 4,
 ) -> DataFrame:
-    """Pass every distinct event on once, appending to the Parquet folder ``output``.
+    """Pass every distinct event on once, however late it comes, into folders under ``output``.
 
     Rows equal in all five columns (NULL equal to NULL) are repeats. The
-    arrival time is part of the key, so with a watermark on it the
-    deduplication state of an arrival time is dropped once the stream is
-    ``lateness`` past it, and the state stays bounded. Input must arrive
-    in arrival-time order up to ``lateness``.
+    arrival time is one of them, so a batch is compared only with stored events
+    of its own arrival days. Each batch writes a folder named by its number. A
+    replayed batch whose folder is complete is left out; an incomplete folder
+    is never read.
     """
-    use_disk_backed_state(spark)
+    columns = [f.name for f in EVENT_SCHEMA.fields]
+    stored_schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("arrival_day", T.DateType())])
+
+    def finished() -> dict[int, str]:
+        folders = (f"{output}/{name}" for name in list_names(spark, output) if name.startswith("batch-"))
+        return {int(f.rsplit("/batch-", 1)[1].split("-")[0]): f for f in folders if path_exists(spark, f"{f}/_SUCCESS")}
+
+    def passed(folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], stored_schema)
+        # Each folder is its own root, so the arrival day is the only column taken from paths.
+        parts = [spark.read.schema(stored_schema).parquet(f) for f in folders]
+        return reduce(DataFrame.unionByName, parts)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        done = finished()
+        if batch_id in done:
+            return
+        fresh = batch.select(*columns).distinct().withColumn("arrival_day", F.to_date("received_at"))
+        if done:
+            days = [r[0] for r in fresh.select("arrival_day").distinct().collect()]
+            before = passed(list(done.values())).where(F.col("arrival_day").isin(days)).alias("b")
+            same = [F.col(f"f.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*columns, "arrival_day"]]
+            fresh = fresh.alias("f").join(before, same, "left_anti")
+        fresh.write.partitionBy("arrival_day").parquet(f"{output}/batch-{batch_id}-{uuid.uuid4().hex}")
+
     stream = _read_stream(spark, landing, EVENT_SCHEMA, files_per_batch)
-    distinct = stream.withWatermark("received_at", lateness).dropDuplicates(
-        ["machine_id", "process_id", "activity_type", "event_time", "received_at"]
-    )
     query = (
-        distinct.writeStream.format("parquet")
-        .option("path", output)
+        stream.writeStream.foreachBatch(add_new)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output)
+    return passed(list(finished().values())).select(*columns)
 
 
 def upsert_latest_sales(

@@ -7,7 +7,6 @@ import sys
 import tempfile
 import time
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -15,16 +14,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(__file__))
 
-TABLES = (
-    "cities",
-    "machine_events",
-    "product_sales",
-    "products",
-    "machines",
-    "points",
-    "delimited_lines",
-)
-
+from duck_tables import duck_for  # the folder is on the path only from here on
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -73,14 +63,6 @@ def odd_dir() -> str:
     return path
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)

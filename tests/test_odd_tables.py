@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_matches_sql
-from conftest import duck_for
+from duck_tables import duck_for
 from test_oracle import CASES, ROUNDED
 
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from compare import assert_rows_match, rows_of
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import parse_decimal
@@ -48,6 +49,17 @@ def test_dedup_restart_passes_each_row_once(spark, odd_dir):
     assert_rows_match(rows_of(got), rows_of(ev.distinct()))
 
 
+@pytest.mark.parametrize("files", [1, 4, 16])
+def test_dedup_loses_nothing_when_days_are_spread_over_files(spark, odd_dir, files):
+    ev = odd_events(spark, odd_dir)
+    root = tempfile.mkdtemp()
+    ev.repartition(files).write.parquet(f"{root}/in")
+    jobs.dedup_events(spark, f"{root}/in", f"{root}/out", f"{root}/progress", files_per_batch=3)
+    ev.limit(500).write.mode("append").parquet(f"{root}/in")  # late repeats after a restart
+    got = jobs.dedup_events(spark, f"{root}/in", f"{root}/out", f"{root}/progress", files_per_batch=3)
+    assert_rows_match(rows_of(got), rows_of(ev.distinct()))
+
+
 def test_latest_upsert_restart(spark, odd_dir):
     s = spark.read.parquet(os.path.join(odd_dir, "product_sales.parquet"))
     root = tempfile.mkdtemp()
