@@ -18,7 +18,7 @@ SHINGLE_WORDS = 5
 
 def _below(hashes: Column, fraction: float) -> Column:
     """The distinct hashes in the lowest ``fraction`` of all 64-bit values in order, or else the smallest one."""
-    kept = F.filter(hashes, lambda h: h < int(fraction * 2**64) - 2**63)
+    kept = F.filter(hashes, lambda h: h <= int(fraction * 2**64) - 2**63 - 1)
     return F.sort_array(F.array_distinct(F.when((F.size(kept) > 0) | (F.size(hashes) == 0), kept).otherwise(F.array(F.array_min(hashes)))))
 
 

@@ -111,11 +111,13 @@ def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Score all ``docs`` (doc_id, text) by their likeness to those whose doc_id is in ``target``.
 
     Returns doc_id, n_words, target_loss and background_loss (nats per word) and
-    score, the second less the first: above 0, the text is closer to the target.
+    score, the second less the first: the higher, the closer to the target. Use
+    it to rank texts; a small target's sparser counts shift all scores alike.
     Texts without words, null included, have losses and score 0.
     """
     ids = target.select("doc_id").distinct().withColumn("target", F.lit(1))
-    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(0)).alias("target"))
+    # The target grows with the corpus, so it is never copied to every worker: one plan at every size.
+    marked = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(0)).alias("target"))
     marked = stored(marked, "marked-texts")
     files = count_models(marked).inputFiles()
 

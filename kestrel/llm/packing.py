@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.storage import stored
 from kestrel.llm.tokens import WordEncoder
-from kestrel.llm.words import text_batches
+from kestrel.llm.words import text_slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
@@ -170,9 +170,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int, spaced:
 
         encoder, part, seen = WordEncoder(tokenizer, spaced), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-            for lo, hi in text_batches(texts):
-                ids, lengths = encoder.encode(texts[lo:hi], end)
+            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for lo, hi, texts in text_slices(batch.column(1)):
+                ids, lengths = encoder.encode(texts, end)
                 pieces = -(-lengths // capacity)
                 doc = np.repeat(np.arange(hi - lo), pieces)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.storage import new_file, open_file, stored
 from kestrel.llm.tokens import WordEncoder
-from kestrel.llm.words import text_batches
+from kestrel.llm.words import text_slices
 
 MARK = b"KPLANES1"
 BLOCK_IDS = 1 << 16
@@ -141,12 +141,12 @@ def write_token_planes(
 
         encoder, writer, first = WordEncoder(tokenizer, spaced), None, None
         for batch in batches:
-            ids_of, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-            for lo, hi in text_batches(texts):
+            ids_of = batch.column(0).to_numpy(zero_copy_only=False)
+            for lo, hi, texts in text_slices(batch.column(1)):
                 if writer is None:
                     out, address = new_file(folder, ".planes")
                     writer, first = PlaneWriter(out, unit, block_ids), int(ids_of[0])
-                ids, lengths = encoder.encode(texts[lo:hi], end)
+                ids, lengths = encoder.encode(texts, end)
                 writer.add(ids_of[lo:hi], ids, lengths)
         if writer is not None:
             documents, total = writer.close()

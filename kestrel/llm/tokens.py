@@ -9,6 +9,7 @@ occurrence.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 
@@ -41,9 +42,12 @@ class WordEncoder(WordMemo):
         self._ids = np.zeros(0, np.uint32)
 
     def _add(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(words))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
+        parts, counts = [], []
+        for lo in range(0, len(words), 5000):  # an encoding takes far more memory than its ids
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words[lo : lo + 5000], add_special_tokens=False)]
+            counts += map(len, encoded)
+            parts.append(np.array(list(chain.from_iterable(encoded)), np.uint32))
+        sizes, flat = np.array(counts, np.int64), np.concatenate(parts)
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
         self._ids = np.concatenate([self._ids, flat])

@@ -14,7 +14,7 @@ class WordMemo:
     changes no result.
     """
 
-    def __init__(self, most_words: int = 400_000):
+    def __init__(self, most_words: int = 200_000):
         self._most_words = most_words
         self._index: dict = {}
         self._forget()
@@ -47,7 +47,7 @@ def flat_words(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     return [w for ws in split for w in ws], np.fromiter(map(len, split), np.int64, len(split))
 
 
-def text_batches(texts: list[str | None], most_chars: int = 4_000_000):
+def text_batches(texts: list[str | None], most_chars: int = 2_000_000):
     """Ranges (lo, hi) over ``texts`` of at most ``most_chars`` characters each, or of one longer text."""
     lo, size = 0, 0
     for i, t in enumerate(texts):
@@ -58,3 +58,21 @@ def text_batches(texts: list[str | None], most_chars: int = 4_000_000):
         size += n
     if lo < len(texts):
         yield lo, len(texts)
+
+
+def text_slices(column, most_bytes: int = 2_000_000):
+    """Parts of an Arrow column of texts as (lo, hi, texts), each of at most ``most_bytes`` or one longer text.
+
+    Only one part exists as Python strings at a time.
+    """
+    from pyarrow import compute
+
+    sizes = compute.fill_null(compute.binary_length(column), 0).to_pylist()
+    lo, size = 0, 0
+    for i, n in enumerate(sizes):
+        if i > lo and size + n > most_bytes:
+            yield lo, i, column[lo:i].to_pylist()
+            lo, size = i, 0
+        size += n
+    if lo < len(sizes):
+        yield lo, len(sizes), column[lo:].to_pylist()
