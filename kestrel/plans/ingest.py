@@ -7,8 +7,11 @@ for the Parquet table it writes, and returns that table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.numbers import text_difference
+from kestrel.session import read_table
 from kestrel.sources.files import csv_to_parquet, read_headerless
 
 # Declared schema of the city export, all fields nullable.
@@ -51,3 +54,27 @@ def ingest_sales(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame
 def headerless_distinct_rows(spark: SparkSession, path: str) -> DataFrame:
     """Distinct well-formed rows of a headerless semicolon file, as untyped text columns."""
     return read_headerless(spark, path, ";", 3).distinct()
+
+
+def field_differences(lines: DataFrame) -> DataFrame:
+    """The third field less the first of every line with exactly three fields, fields being untyped text.
+
+    A field that is not a number gives a NULL difference; the row stays.
+    """
+    fields = F.split(F.regexp_replace("line", r"\r$", ""), ";", -1)
+    parts = lines.select(fields.alias("f")).where(F.size("f") == 3).select(F.col("f")[0].alias("_c0"), F.col("f")[2].alias("_c2"))
+    return parts.withColumn("difference", text_difference("_c2", "_c0"))
+
+
+def delimited_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``field_differences`` of the stored delimited lines."""
+    return field_differences(read_table(spark, data_dir, "delimited_lines"))
+
+
+FIELD_DIFFERENCES_SQL = r"""
+SELECT f[1] AS _c0, f[3] AS _c2,
+       CASE WHEN regexp_full_match(regexp_replace(f[3], '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             AND regexp_full_match(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(trim(f[3]) AS DOUBLE) - CAST(trim(f[1]) AS DOUBLE) END AS difference
+FROM (SELECT string_split(regexp_replace(line, '\r$', ''), ';') AS f FROM delimited_lines) WHERE len(f) = 3
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.durations import (
     avg_process_time,
     avg_process_time_text_order,
@@ -129,6 +130,55 @@ FROM p JOIN machines m ON m.machine_id = p.machine_id GROUP BY m.site
 """
 
 
+def approx_process_time_quantiles_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: exact pair count, and pair durations near the median and 90th percentile of its machines together.
+
+    Machines without a site form a group of their own; machines missing in the catalogue count nowhere.
+    """
+    usable = usable_machine_events(machine_events(spark, data_dir))
+    catalogue = broadcast_if_small(machines(spark, data_dir).select("machine_id", "site"), CATALOGUE_BROADCAST_ROWS)
+    # The selection leaves out NULL groups, so a site travels as text that starts with a mark.
+    runs = usable.join(catalogue, "machine_id").select(
+        F.coalesce(F.concat(F.lit("="), "site"), F.lit("")).alias("place"),
+        F.concat_ws(":", "machine_id", "process_id").alias("run"),
+        "event_seconds",
+    )
+    found = pair_duration_quantiles(runs, "place", "run", "event_seconds", (0.5, 0.9), ("p50", "p90"), rank_error=0.01)
+    site = F.when(F.col("place") != "", F.substring("place", 2, 1_000_000)).alias("site")
+    return found.select(site, "pairs", "p50", "p90")
+
+
+# Instant from which event times count their seconds.
+LOG_ORIGIN = "2026-03-01T00:00:00Z"
+LATE_SECONDS = 86_400
+
+
+def late_event_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day (UTC): events with a known time, and how many arrived over a day after they happened."""
+    seconds = parse_decimal("event_time")
+    arrived = F.unix_micros("received_at")
+    origin = F.unix_micros(F.lit(LOG_ORIGIN).cast("timestamp"))
+    late = arrived - origin - F.round(seconds * 1e6) > LATE_SECONDS * 1e6
+    return (
+        machine_events(spark, data_dir)
+        .where(seconds.isNotNull())
+        .groupBy(F.date_from_unix_date(F.floor(arrived / 86_400_000_000).cast("int")).alias("arrival_day"))
+        .agg(F.count("*").alias("events"), F.count_if(late).alias("late_events"))
+        .withColumn("late_share", F.col("late_events") / F.col("events"))
+    )
+
+
+LATE_EVENT_SHARE_PER_DAY_SQL = r"""
+SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS arrival_day, count(*) AS events,
+       count(*) FILTER (epoch_us(received_at) - epoch_us(TIMESTAMP '2026-03-01 00:00:00') - round(s * 1e6) > 86400e6) AS late_events,
+       count(*) FILTER (epoch_us(received_at) - epoch_us(TIMESTAMP '2026-03-01 00:00:00') - round(s * 1e6) > 86400e6) / count(*) AS late_share
+FROM (SELECT received_at, CAST(t AS DOUBLE) AS s
+      FROM (SELECT received_at, regexp_replace(event_time, '^\s+|\s+$', '', 'g') AS t FROM machine_events)
+      WHERE regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+GROUP BY 1
+"""
+
+
 def validate_machine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable events with a numeric time; the rest go to a quarantine with a reason."""
     split = split_machine_events(spark, machine_events(spark, data_dir), scratch_path(spark, "events-validated"))

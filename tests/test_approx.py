@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_left, bisect_right
 
 import duckdb
 import pytest
@@ -55,9 +56,8 @@ def test_price_median_rank_within_one_percent(spark, folder):
 
 
 def _rank_range(sorted_vals, v):
-    import bisect
-
-    return bisect.bisect_left(sorted_vals, v) + 1, bisect.bisect_right(sorted_vals, v)
+    """First and last rank of the values equal to ``v`` but for rounding."""
+    return bisect_left(sorted_vals, v - 1e-6) + 1, bisect_right(sorted_vals, v + 1e-6)
 
 
 def _check_quantile(vals, v, q, err=0.01):

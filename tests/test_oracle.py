@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from compare import assert_matches_sql
 
-from kestrel.plans import cities, machines, points, sales
+from kestrel.plans import cities, ingest, machines, points, sales
 
 # (job, its SQL, relative tolerance, absolute tolerance)
 CASES = {
+    "late_event_share_per_day": (machines.late_event_share_per_day, machines.LATE_EVENT_SHARE_PER_DAY_SQL),
+    "field_differences": (ingest.delimited_field_differences, ingest.FIELD_DIFFERENCES_SQL),
     "top_cities_per_country": (cities.top_cities_per_country, cities.TOP_CITIES_PER_COUNTRY_SQL),
     "top_cities_per_normalized_country": (
         cities.top_cities_per_normalized_country,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.durations import pair_duration_quantiles
+from kestrel.plans.machines import approx_process_time_quantiles_per_site
 from kestrel.plans.sales import top_products_by_revenue_per_category
 from kestrel.sources.files import partitioned_write, read_csv, read_partition, write_csv
 
@@ -30,6 +31,15 @@ def test_pair_quantiles_settle_on_decimal_fractions(spark):
         assert any(r["p50"] == pytest.approx(d, abs=1e-9) for d in near)
 
 
+def test_site_quantiles_cover_all_machines_of_a_site(spark, tmp_path):
+    events = [(m, p, "end", str(t), "2026-03-01") for m, p, times in [(1, 1, (0, 1, 4)), (2, 1, (0, 10)), (3, 5, (2, 9)), (4, 1, (0, 1))] for t in times]
+    table = spark.createDataFrame(events, "machine_id long, process_id long, activity_type string, event_time string, at string")
+    table.withColumn("received_at", F.col("at").cast("timestamp")).drop("at").write.parquet(f"{tmp_path}/machine_events.parquet")
+    spark.createDataFrame([(1, "A"), (2, "A"), (3, None)], "machine_id long, site string").write.parquet(f"{tmp_path}/machines.parquet")
+    got = {r["site"]: (r["pairs"], r["p50"], r["p90"]) for r in approx_process_time_quantiles_per_site(spark, str(tmp_path)).collect()}
+    assert got == {"A": (4, 3.0, 10.0), None: (1, 7.0, 7.0)}
+
+
 def test_revenues_within_rounding_rank_by_product(spark, tmp_path):
     sales = [(i, p, "2024-01-01", q, price) for i, (p, q, price) in enumerate([(2, 100_000_000, 1.0), (2, 1, 0.01), (1, 100_000_000, 1.0), (3, 1, 5.0)])]
     table = spark.createDataFrame(sales, "id long, product_id long, sales_date string, quantity int, price float")
