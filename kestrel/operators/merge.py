@@ -1,106 +1,74 @@
-"""Upserts by key into a table kept as numbered versions on shared storage.
+"""Tables that grow by whole batches on shared storage.
 
-Without a transactional table format, a merge writes the whole new state as
-version N+1 and then a small commit record naming the batches it holds.
-A version counts only once its commit record is complete, so a job that
-stops at any point and is run again ignores the unfinished version,
-rewrites it and applies no batch twice.
+A batch is written once, to a folder of its own, and counts only when that
+folder is complete. A job that stops at any point and runs again therefore
+leaves out an unfinished folder, writes that batch anew and applies no batch
+twice. Adding a batch costs what the batch costs, however large the table is;
+upserts by key take the latest version of each key when the table is read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.session import list_names, path_exists
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """Versions under ``root/version=N`` and commit records under ``root/_commits/version=N``."""
+class BatchTable:
+    """Batches of rows of one ``schema`` under ``root/batch=<id>/attempt=<unique name>``."""
 
     root: str
+    schema: T.StructType
 
-    def data_path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
+    def folder_of(self, spark: SparkSession, batch: str | int) -> str | None:
+        """The complete folder of ``batch``, or None if it was never finished."""
+        attempts = (f"{self.root}/batch={batch}/{name}" for name in list_names(spark, f"{self.root}/batch={batch}"))
+        return next((a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")), None)
 
-    def commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/version={version:08d}"
+    def finished(self, spark: SparkSession) -> dict[str, str]:
+        """The complete batches and their folders."""
+        ids = [name.removeprefix("batch=") for name in list_names(spark, self.root) if name.startswith("batch=")]
+        return {b: folder for b in ids if (folder := self.folder_of(spark, b))}
 
-    def committed(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in list_names(spark, f"{self.root}/_commits"):
-            if name.startswith("version="):
-                v = int(name.split("=", 1)[1])
-                if path_exists(spark, f"{self.commit_path(v)}/_SUCCESS"):
-                    out.append(v)
-        return sorted(out)
+    def append(self, batch: str | int, df: DataFrame, by: Sequence[str] = ()) -> None:
+        """Write ``df`` as ``batch``, in folders by the columns ``by``."""
+        df.select(*self.schema.names).write.partitionBy(*by).parquet(f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}")
 
-    def latest(self, spark: SparkSession) -> int | None:
-        done = self.committed(spark)
-        return done[-1] if done else None
+    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
+        """All rows of the complete batches, or of the given folders, with the ``batch`` of each."""
+        folders = list(self.finished(spark).values()) if folders is None else list(folders)
+        named = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
+        if not folders:
+            return spark.createDataFrame([], named).drop("attempt")
+        return spark.read.schema(named).option("basePath", self.root).parquet(*folders).select(*self.schema.names, "batch")
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        v = self.latest(spark) if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return spark.read.parquet(self.data_path(v))
 
-    def applied(self, spark: SparkSession, version: int | None = None) -> list[str]:
-        """Batch ids already merged into ``version`` (the latest by default)."""
-        v = self.latest(spark) if version is None else version
-        if v is None:
-            return []
-        rows = spark.read.parquet(self.commit_path(v)).select(F.explode("batches")).collect()
-        return [r[0] for r in rows]
-
-    def commit(self, spark: SparkSession, version: int, df: DataFrame, batches: Sequence[str]) -> None:
-        """Write ``df`` as ``version`` and then its commit record listing all merged batches."""
-        df.write.mode("overwrite").parquet(self.data_path(version))
-        schema = T.StructType(
-            [
-                T.StructField("version", T.LongType()),
-                T.StructField("batches", T.ArrayType(T.StringType())),
-            ]
-        )
-        record = spark.createDataFrame([(version, list(batches))], schema)
-        record.coalesce(1).write.mode("overwrite").parquet(self.commit_path(version))
-
-
-def merge_batches(
+def append_batches(
     spark: SparkSession,
-    table: VersionedTable,
+    table: BatchTable,
     initial: DataFrame,
     batches: Sequence[str],
-    rows_of: Callable[[Sequence[str]], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    per_commit: int = 1,
+    rows_of: Callable[[str], DataFrame],
     stop_after: int | None = None,
+    at_once: int = 8,
 ) -> DataFrame:
-    """Bring ``table`` up to date with ``batches`` and return its latest version.
+    """Add ``initial`` and then each of ``batches`` to ``table``; returns all its rows.
 
-    ``initial`` becomes version 0 when the table has none. ``batches`` are
-    batch ids in order, and ``rows_of(ids)`` returns the rows of those
-    batches (for instance one pruned scan of a folder partitioned by batch).
-    Batches already merged are skipped. Up to ``per_commit`` pending
-    batches are merged per new version. ``stop_after`` ends the run after
-    that many commits.
+    ``rows_of(batch)`` returns the rows of a batch. Those that the table holds
+    already are left out. Batches do not depend on each other, so ``at_once`` of
+    them are written side by side. ``stop_after`` ends the run after that many.
     """
-    if table.latest(spark) is None:
-        table.commit(spark, 0, merge(initial.limit(0), initial), [])
-    done = set(table.applied(spark))
-    pending = [b for b in batches if b not in done]
-    commits = 0
-    for i in range(0, len(pending), per_commit):
-        if stop_after is not None and commits >= stop_after:
-            break
-        chunk = pending[i : i + per_commit]
-        version = table.latest(spark)
-        merged = merge(table.read(spark, version), rows_of(chunk))
-        table.commit(spark, version + 1, merged, [*table.applied(spark, version), *chunk])
-        commits += 1
-    return table.read(spark)
+    done = table.finished(spark)
+    if "initial" not in done:
+        table.append("initial", initial)
+    pending = [b for b in batches if b not in done][:stop_after]
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda b: table.append(b, rows_of(b)), pending))
+    return table.read(spark).drop("batch")

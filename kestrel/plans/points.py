@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,3 +182,25 @@ def neighbour_clustering_literal(spark: SparkSession, data_dir: str) -> DataFram
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps, convergence and last centre of each seed of the standard clustering."""
     return _run(spark, data_dir, STANDARD).summary
+
+
+# Starts of the k-means training; the model with the lowest cost is kept.
+KMEANS_STARTS = 5
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point with its cluster under a k-means model that is trained on all points, saved and read back.
+
+    An empty table has no model and gives no rows.
+    """
+    rows = VectorAssembler(inputCols=list(DIMS), outputCol="features").transform(points(spark, data_dir)).select("point_id", "features")
+    if rows.isEmpty():
+        return rows.select("point_id", F.lit(0).alias("cluster"))
+    held = rows.persist()
+    try:
+        trained = [KMeans(k=CLUSTER_K, seed=start, maxIter=30).fit(held) for start in range(KMEANS_STARTS)]
+    finally:
+        held.unpersist()
+    path = scratch_path(spark, "kmeans-model")
+    min(trained, key=lambda model: model.summary.trainingCost).save(path)
+    return KMeansModel.load(path).transform(rows).select("point_id", F.col("prediction").alias("cluster"))

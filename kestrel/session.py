@@ -61,6 +61,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/kestrel/{label}-{uuid.uuid4().hex}"
 
 
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder on shared storage and return the written table, so that it is computed once."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

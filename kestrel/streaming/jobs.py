@@ -5,26 +5,26 @@ bounded number per micro-batch), keeps its progress in a checkpoint folder
 and writes results so that a restart from that folder neither loses nor
 repeats rows:
 
-- deduplication writes a folder per micro-batch, which counts once it is
-  complete, and compares new events with stored ones of the same arrival days;
-- upserts and running totals rewrite a versioned table per micro-batch,
-  keyed by the batch id, so a batch replayed after a crash overwrites its
-  own unfinished version instead of adding to it.
+- every micro-batch adds one folder, named by its id, to a ``BatchTable``. It
+  counts once it is complete, so a batch replayed after a crash is neither
+  lost nor added twice, and a batch costs the same however large the table is;
+- deduplication compares new events with stored ones of the same arrival days;
+- upserts and running totals take the latest version per key on reading.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.numbers import parse_decimal
-from kestrel.operators.merge import VersionedTable
+from kestrel.operators.merge import BatchTable
 from kestrel.operators.versions import latest_sales
-from kestrel.session import list_names, path_exists
+from kestrel.session import write_once
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -53,18 +53,30 @@ _IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedSta
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a state store.
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Let a query started inside keep its state in RocksDB unless the session already chose a state store.
 
-    Deduplication keys and per-process event times grow with the stream,
-    beyond what executor memory holds. RocksDB keeps state on the executors'
-    local disks and checkpoints changes to the query's checkpoint folder.
-    A restarted query keeps the store recorded in its checkpoint.
+    Per-process event times grow with the stream, beyond what executor memory
+    holds. RocksDB keeps state on the executors' local disks and checkpoints
+    changes to the query's checkpoint folder. A query takes its settings when
+    it starts; the session's own are put back afterwards.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, _IN_MEMORY_STATE) == _IN_MEMORY_STATE:
-        spark.conf.set(key, _ROCKSDB_STATE)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    chosen = before["spark.sql.streaming.stateStore.providerClass"] not in (None, _IN_MEMORY_STATE)
+    try:
+        for key, value in wanted.items():
+            if not chosen:
+                spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if not chosen:
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _read_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -76,56 +88,84 @@ def _read_stream(spark: SparkSession, landing: str, schema: T.StructType, files_
     )
 
 
+def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Pass everything that has arrived to ``each``, batch by batch."""
+    with disk_backed_state(stream.sparkSession):
+        query = (
+            stream.writeStream.foreachBatch(each)
+            .option("checkpointLocation", checkpoint)
+            .outputMode(mode)
+            .trigger(availableNow=True)
+            .start()
+        )
+    query.awaitTermination()
+
+
 def dedup_events(
     spark: SparkSession,
     landing: str,
     output: str,
     checkpoint: str,
     files_per_batch: int = 4,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Pass every distinct event on once, however late it comes, into folders under ``output``.
+    """Pass every distinct event on once, however late it comes, into a table under ``output``.
 
     Rows equal in all five columns (NULL equal to NULL) are repeats. The
     arrival time is one of them, so a batch is compared only with stored events
-    of its own arrival days. Each batch writes a folder named by its number. A
-    replayed batch whose folder is complete is left out; an incomplete folder
-    is never read.
+    of its own arrival days. ``then`` gets the new events of each batch with its
+    id, and gets them again if the job stopped before it was through.
     """
-    columns = [f.name for f in EVENT_SCHEMA.fields]
-    stored_schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("arrival_day", T.DateType())])
+    columns = EVENT_SCHEMA.names
+    table = BatchTable(output, T.StructType([*EVENT_SCHEMA.fields, T.StructField("arrival_day", T.DateType())]))
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        done = table.finished(spark)
+        if str(batch_id) not in done:
+            fresh = batch.select(*columns).distinct().withColumn("arrival_day", F.to_date("received_at"))
+            if done:
+                days = [r[0] for r in fresh.select("arrival_day").distinct().collect()]
+                before = table.read(spark, done.values()).where(F.col("arrival_day").isin(days)).alias("b")
+                same = [F.col(f"f.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*columns, "arrival_day"]]
+                fresh = fresh.alias("f").join(before, same, "left_anti")
+            table.append(batch_id, fresh, by=["arrival_day"])
+        if then is not None:
+            then(table.read(spark, [table.folder_of(spark, batch_id)]).select(*columns), batch_id)
 
-    def finished() -> dict[int, str]:
-        folders = (f"{output}/{name}" for name in list_names(spark, output) if name.startswith("batch-"))
-        return {int(f.rsplit("/batch-", 1)[1].split("-")[0]): f for f in folders if path_exists(spark, f"{f}/_SUCCESS")}
+    _run(_read_stream(spark, landing, EVENT_SCHEMA, files_per_batch), add_new, checkpoint)
+    return table.read(spark).select(*columns)
 
-    def passed(folders: list[str]) -> DataFrame:
-        if not folders:
-            return spark.createDataFrame([], stored_schema)
-        # Each folder is its own root, so the arrival day is the only column taken from paths.
-        parts = [spark.read.schema(stored_schema).parquet(f) for f in folders]
-        return reduce(DataFrame.unionByName, parts)
 
-    def add_new(batch: DataFrame, batch_id: int) -> None:
-        done = finished()
-        if batch_id in done:
+# Instant from which event times count their seconds: 2026-03-01 00:00:00 UTC.
+LOG_ORIGIN_SECONDS = 1_772_323_200
+
+
+def site_activity_stream(
+    spark: SparkSession,
+    landing: str,
+    machines: DataFrame,
+    target_root: str,
+    checkpoint: str,
+    files_per_batch: int = 4,
+) -> DataFrame:
+    """Count distinct events per site of ``machines`` (machine_id, site) and hour of the event, late ones included.
+
+    Each batch adds the counts of its new events; a site and hour has the sum
+    of them. Events without a numeric time or of unknown machines are left out.
+    """
+    schema = T.StructType.fromDDL("site string, hour_start timestamp, events bigint")
+    counts = BatchTable(f"{target_root}/counts", schema)
+
+    def count(events: DataFrame, batch_id: int) -> None:
+        if counts.folder_of(spark, batch_id):
             return
-        fresh = batch.select(*columns).distinct().withColumn("arrival_day", F.to_date("received_at"))
-        if done:
-            days = [r[0] for r in fresh.select("arrival_day").distinct().collect()]
-            before = passed(list(done.values())).where(F.col("arrival_day").isin(days)).alias("b")
-            same = [F.col(f"f.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*columns, "arrival_day"]]
-            fresh = fresh.alias("f").join(before, same, "left_anti")
-        fresh.write.partitionBy("arrival_day").parquet(f"{output}/batch-{batch_id}-{uuid.uuid4().hex}")
-
-    stream = _read_stream(spark, landing, EVENT_SCHEMA, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(add_new)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return passed(list(finished().values())).select(*columns)
+        hour = F.floor(parse_decimal("event_time") / 3600)
+        known = events.withColumn("hour", hour).where("hour is not null").join(machines, "machine_id")
+        per_hour = known.groupBy("site", "hour").agg(F.count("*").alias("events"))
+        counts.append(batch_id, per_hour.withColumn("hour_start", F.timestamp_seconds(F.col("hour") * 3600 + LOG_ORIGIN_SECONDS)))
+
+    dedup_events(spark, landing, f"{target_root}/events", checkpoint, files_per_batch, then=count)
+    return counts.read(spark).groupBy("site", "hour_start").agg(F.sum("events").alias("events"))
 
 
 def upsert_latest_sales(
@@ -135,28 +175,15 @@ def upsert_latest_sales(
     checkpoint: str,
     files_per_batch: int = 8,
 ) -> DataFrame:
-    """Upsert each micro-batch by id into a versioned table of the latest sale lines."""
-    table = VersionedTable(target_root)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        done = [v for v in table.committed(spark) if v < batch_id + 1]
-        incoming = batch.select(*[f.name for f in SALES_SCHEMA.fields])
-        if done:
-            current = table.read(spark, done[-1])
-            merged = latest_sales(current.unionByName(incoming))
-        else:
-            merged = latest_sales(incoming)
-        table.commit(spark, batch_id + 1, merged, [str(batch_id)])
-
-    query = (
-        _read_stream(spark, landing, SALES_SCHEMA, files_per_batch)
-        .writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table.read(spark)
+    """Upsert each micro-batch by id into a table of the latest sale lines."""
+    table = BatchTable(target_root, SALES_SCHEMA)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if not table.folder_of(spark, batch_id):
+            table.append(batch_id, latest_sales(batch.select(*SALES_SCHEMA.names)))
+
+    _run(_read_stream(spark, landing, SALES_SCHEMA, files_per_batch), add, checkpoint)
+    return latest_sales(table.read(spark).drop("batch"))
 
 
 def sorted_pair_stats(times: Column) -> Column:
@@ -190,25 +217,6 @@ def sorted_pair_stats(times: Column) -> Column:
     return F.aggregate(times, init, step)
 
 
-def pair_deltas(per_process: DataFrame) -> DataFrame:
-    """Per machine, how this micro-batch changed the pair sum and pair count.
-
-    ``per_process`` has one row per process touched by the batch, with all
-    its events so far as ``(event_seconds, batch_ts)``. The batch's own
-    events carry the latest ``batch_ts``; the others came before.
-    """
-    current = F.array_max(F.transform("events", lambda e: e["batch_ts"]))
-    every = F.array_sort(F.transform("events", lambda e: e["event_seconds"]))
-    before = F.array_sort(
-        F.transform(F.filter("events", lambda e: e["batch_ts"] < current), lambda e: e["event_seconds"])
-    )
-    now, then = sorted_pair_stats(every), sorted_pair_stats(before)
-    return per_process.groupBy("machine_id").agg(
-        F.sum(now["s"] - then["s"]).alias("d_sum"),
-        F.sum(now["p"] - then["p"]).cast("bigint").alias("d_pairs"),
-    )
-
-
 def process_time_stream(
     spark: SparkSession,
     landing: str,
@@ -218,51 +226,33 @@ def process_time_stream(
 ) -> DataFrame:
     """Maintain the mean pair duration per machine from an event stream, late rows included.
 
-    A streaming aggregation keeps, per process (machine and run), its event
-    times in Spark's state store, each tagged with the timestamp of the
-    micro-batch that brought it (fixed per batch and restored on replay).
-    Each batch's updated processes give the change in pair sum and pair
-    count, which is folded into a small versioned table of per-machine
-    totals. No watermark drops rows, so a late event still pairs with the
-    earlier events of its process.
+    A streaming aggregation keeps the event times of each process (machine and
+    run) in Spark's state store. Each batch adds the new pair sum and pair count
+    of every process that it touched; the latest batch of a process counts. No
+    watermark drops rows, so a late event still pairs with the earlier events of
+    its process.
     """
-    table = VersionedTable(target_root)
-    use_disk_backed_state(spark)
-    events = _read_stream(spark, landing, EVENT_SCHEMA, files_per_batch)
+    table = BatchTable(target_root, T.StructType.fromDDL("machine_id bigint, process_id bigint, pair_sum double, pairs bigint"))
     usable = (
-        events.withColumn("event_seconds", parse_decimal("event_time"))
-        .filter(F.col("machine_id").isNotNull() & F.col("process_id").isNotNull() & F.col("event_seconds").isNotNull())
-        .select("machine_id", "process_id", "event_seconds", F.current_timestamp().alias("batch_ts"))
-    )
-    per_process = usable.groupBy("machine_id", "process_id").agg(
-        F.collect_list(F.struct("event_seconds", "batch_ts")).alias("events")
+        _read_stream(spark, landing, EVENT_SCHEMA, files_per_batch)
+        .withColumn("event_seconds", parse_decimal("event_time"))
+        .dropna(subset=["machine_id", "process_id", "event_seconds"])
     )
+    per_process = usable.groupBy("machine_id", "process_id").agg(F.collect_list("event_seconds").alias("times"))
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        done = [v for v in table.committed(spark) if v < batch_id + 1]
-        step = pair_deltas(batch)
-        if done:
-            current = table.read(spark, done[-1]).select(
-                "machine_id", F.col("pair_sum").alias("d_sum"), F.col("pairs").alias("d_pairs")
-            )
-            step = current.unionByName(step)
-        totals = step.groupBy("machine_id").agg(
-            F.sum("d_sum").alias("pair_sum"), F.sum("d_pairs").cast("bigint").alias("pairs")
-        )
-        table.commit(spark, batch_id + 1, totals, [str(batch_id)])
-
-    query = (
-        per_process.writeStream.foreachBatch(fold)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if table.latest(spark) is None:
-        return spark.createDataFrame([], "machine_id bigint, processing_time double")
-    return (
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if not table.folder_of(spark, batch_id):
+            found = batch.withColumn("stats", sorted_pair_stats(F.array_sort("times")))
+            table.append(batch_id, found.select("machine_id", "process_id", F.col("stats.s").alias("pair_sum"), F.col("stats.p").alias("pairs")))
+
+    _run(per_process, add, checkpoint, mode="update")
+    latest = F.max(F.struct(F.col("batch").cast("long"), "pair_sum", "pairs")).alias("last")
+    means = (
         table.read(spark)
-        .filter(F.col("pairs") > 0)
-        .select("machine_id", (F.col("pair_sum") / F.col("pairs")).alias("processing_time"))
+        .groupBy("machine_id", "process_id")
+        .agg(latest)
+        .groupBy("machine_id")
+        .agg((F.sum("last.pair_sum") / F.nullif(F.sum("last.pairs"), F.lit(0))).alias("processing_time"))
+        .where("processing_time is not null")
     )
+    return write_once(means, "process-time-means")

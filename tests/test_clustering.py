@@ -137,3 +137,22 @@ def test_stride_seeds_positions(spark, sample_points):
     got = {r["point_id"]: (r["position"], r["is_seed"]) for r in stride_seeds(sample_points, 5).collect()}
     assert [p for p, (_, s) in sorted(got.items()) if s] == [1, 6, 11, 16, 21]
     assert sorted(pos for pos, _ in got.values()) == list(range(30))
+
+
+def test_kmeans_costs_no_more_than_plain_lloyd(spark, sf001):
+    """The trained labelling against ten plain steps from every fifth point."""
+    rows = points.points(spark, sf001).orderBy("point_id").toPandas()
+    labels = points.kmeans_clusters(spark, sf001).toPandas()
+    assert sorted(labels["point_id"]) == list(rows["point_id"])
+    xyz = rows[["x", "y", "z"]].to_numpy(float)
+
+    def cost(label):
+        return sum(((xyz[label == k] - xyz[label == k].mean(axis=0)) ** 2).sum() for k in np.unique(label))
+
+    centres = xyz[0:25:5].copy()
+    for _ in range(10):
+        label = ((xyz[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        for k in np.unique(label):
+            centres[k] = xyz[label == k].mean(axis=0)
+    found = rows.merge(labels, on="point_id")["cluster"].to_numpy()
+    assert cost(found) <= 1.1 * cost(label)

@@ -5,10 +5,16 @@ from __future__ import annotations
 import pytest
 from compare import assert_matches_sql
 
-from kestrel.plans import cities, ingest, machines, points, sales
+from kestrel.plans import cities, ingest, machine_runs, machines, points, sales, sales_history
 
 # (job, its SQL, relative tolerance, absolute tolerance)
 CASES = {
+    "load_sales_mart": (sales_history.load_sales_mart, sales_history.LOAD_SALES_MART_SQL),
+    "product_sales_history": (sales_history.product_sales_history, sales_history.PRODUCT_SALES_HISTORY_SQL),
+    "recover_quarantined_sales": (sales_history.recover_quarantined_sales, sales_history.RECOVER_QUARANTINED_SALES_SQL),
+    "price_slips": (sales_history.price_slips, sales_history.PRICE_SLIPS_SQL),
+    "process_run_report": (machine_runs.process_run_report, machine_runs.PROCESS_RUN_REPORT_SQL),
+    "machine_busy_time_per_day": (machine_runs.machine_busy_time_per_day, machine_runs.MACHINE_BUSY_TIME_PER_DAY_SQL),
     "late_event_share_per_day": (machines.late_event_share_per_day, machines.LATE_EVENT_SHARE_PER_DAY_SQL),
     "field_differences": (ingest.delimited_field_differences, ingest.FIELD_DIFFERENCES_SQL),
     "top_cities_per_country": (cities.top_cities_per_country, cities.TOP_CITIES_PER_COUNTRY_SQL),

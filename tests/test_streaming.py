@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
-from compare import assert_rows_match, rows_of
+from compare import assert_rows_match, rows_of as rows_of_table
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.durations import avg_process_time
-from kestrel.operators.merge import VersionedTable, merge_batches
 from kestrel.operators.versions import latest_sales
+from kestrel.plans.sales_history import merge_sales_batches
+from kestrel.session import list_names
 from kestrel.streaming import jobs
 
 
@@ -46,7 +47,7 @@ def test_dedup_restart_passes_each_row_once(spark, odd_dir):
     jobs.dedup_events(spark, f"{root}/in", f"{root}/out", f"{root}/progress", files_per_batch=3)
     land(ev, "received_at", f"{root}/in", unit="week", after=middle)
     got = jobs.dedup_events(spark, f"{root}/in", f"{root}/out", f"{root}/progress", files_per_batch=3)
-    assert_rows_match(rows_of(got), rows_of(ev.distinct()))
+    assert_rows_match(rows_of_table(got), rows_of_table(ev.distinct()))
 
 
 @pytest.mark.parametrize("files", [1, 4, 16])
@@ -57,7 +58,7 @@ def test_dedup_loses_nothing_when_days_are_spread_over_files(spark, odd_dir, fil
     jobs.dedup_events(spark, f"{root}/in", f"{root}/out", f"{root}/progress", files_per_batch=3)
     ev.limit(500).write.mode("append").parquet(f"{root}/in")  # late repeats after a restart
     got = jobs.dedup_events(spark, f"{root}/in", f"{root}/out", f"{root}/progress", files_per_batch=3)
-    assert_rows_match(rows_of(got), rows_of(ev.distinct()))
+    assert_rows_match(rows_of_table(got), rows_of_table(ev.distinct()))
 
 
 def test_latest_upsert_restart(spark, odd_dir):
@@ -69,7 +70,7 @@ def test_latest_upsert_restart(spark, odd_dir):
     jobs.upsert_latest_sales(spark, f"{root}/in", f"{root}/target", f"{root}/progress", files_per_batch=5)
     land(s, "loaded_at", f"{root}/in", unit="month", after=cut)
     got = jobs.upsert_latest_sales(spark, f"{root}/in", f"{root}/target", f"{root}/progress", files_per_batch=8)
-    assert_rows_match(rows_of(got), rows_of(latest_sales(s)))
+    assert_rows_match(rows_of_table(got), rows_of_table(latest_sales(s)))
 
 
 def test_process_time_stream_restart_with_late_rows(spark, odd_dir):
@@ -83,7 +84,7 @@ def test_process_time_stream_restart_with_late_rows(spark, odd_dir):
     got = jobs.process_time_stream(spark, f"{root}/in", f"{root}/totals", f"{root}/progress", files_per_batch=1)
     usable = ev.withColumn("t", parse_decimal("event_time"))
     want = avg_process_time(usable, "machine_id", "process_id", "t")
-    assert_rows_match(rows_of(got), rows_of(want), rel=1e-9, abs_tol=1e-6)
+    assert_rows_match(rows_of_table(got), rows_of_table(want), rel=1e-9, abs_tol=1e-6)
 
 
 def test_stream_pair_stats_match_formula(spark):
@@ -97,22 +98,29 @@ def test_merge_stops_and_resumes_without_repeats(spark, odd_dir):
     s = spark.read.parquet(os.path.join(odd_dir, "product_sales.parquet"))
     root = tempfile.mkdtemp()
     cutoff = F.to_timestamp(F.lit("2024-01-01 00:00:00"))
-    later = s.filter(F.col("loaded_at") >= cutoff).withColumn("load_day", F.date_format("loaded_at", "yyyy-MM-dd"))
-    later.write.partitionBy("load_day").parquet(f"{root}/in")
-    days = sorted(str(r[0]) for r in spark.read.parquet(f"{root}/in").select("load_day").distinct().collect())
+    later = s.filter(F.col("loaded_at") >= cutoff).withColumn("load_month", F.date_format("loaded_at", "yyyy-MM"))
+    later.write.partitionBy("load_month").parquet(f"{root}/in")
+    months = sorted(str(r[0]) for r in spark.read.parquet(f"{root}/in").select("load_month").distinct().collect())
 
-    def rows_of_days(chunk):
-        return spark.read.option("basePath", f"{root}/in").parquet(
-            *[f"{root}/in/load_day={d}" for d in chunk]
-        ).drop("load_day")
+    def rows_of(month):
+        return spark.read.schema(s.schema).parquet(f"{root}/in/load_month={month}")
 
-    def merge(cur, inc):
-        return latest_sales(cur.unionByName(inc.select(*cur.columns)))
-
-    table = VersionedTable(f"{root}/target")
     initial = s.filter(F.col("loaded_at") < cutoff)
-    merge_batches(spark, table, initial, days, rows_of_days, merge, per_commit=40, stop_after=2)
-    assert table.latest(spark) == 2
-    got = merge_batches(spark, table, initial, days, rows_of_days, merge, per_commit=40)
-    assert sorted(table.applied(spark)) == days
-    assert_rows_match(rows_of(got), rows_of(latest_sales(s)))
+    merge_sales_batches(spark, initial, months, rows_of, f"{root}/state", stop_after=7)
+    assert len(list_names(spark, f"{root}/state")) == 8  # the initial table and seven months
+    got = merge_sales_batches(spark, initial, months, rows_of, f"{root}/state")
+    assert all(len(list_names(spark, f"{root}/state/batch={m}")) == 1 for m in months)
+    assert_rows_match(rows_of_table(got), rows_of_table(latest_sales(s)))
+
+
+def test_site_activity_restart_corrects_past_hours(spark, odd_dir):
+    ev = odd_events(spark, odd_dir)
+    machines = spark.read.parquet(os.path.join(odd_dir, "machines.parquet")).select("machine_id", "site")
+    root = tempfile.mkdtemp()
+    weeks = sorted(r[0] for r in ev.select(F.date_trunc("week", "received_at")).distinct().collect())
+    for part in ({"upto": weeks[1]}, {"after": weeks[1]}):
+        land(ev, "received_at", f"{root}/in", unit="week", **part)
+        got = jobs.site_activity_stream(spark, f"{root}/in", machines, f"{root}/out", f"{root}/progress", files_per_batch=2)
+    hour = F.expr("timestamp'2026-03-01 00:00:00Z'") + F.make_dt_interval(hours=F.floor(parse_decimal("event_time") / 3600).cast("int"))
+    want = ev.distinct().withColumn("hour_start", hour).where("hour_start is not null").join(machines, "machine_id")
+    assert_rows_match(rows_of_table(got), rows_of_table(want.groupBy("site", "hour_start").count()))
