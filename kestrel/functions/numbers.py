@@ -25,9 +25,11 @@ def trim_space(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Text read as a finite decimal number (DOUBLE) after trimming, else NULL."""
+    """Text read as a finite decimal number (DOUBLE) after trimming, else NULL, also for numbers too large to hold."""
     t = trim_space(c)
-    return F.when(t.rlike(DECIMAL_REGEX), t.cast("double"))
+    # A double holds no number of over 309 digits, so only longer texts need a second look.
+    finite = (F.length(t) < 309) | (F.abs(t.try_cast("double")) < float("inf"))
+    return F.when(t.rlike(DECIMAL_REGEX) & finite, t.cast("double"))
 
 
 def round_half_up(c: Column | str, scale: int = 0) -> Column:

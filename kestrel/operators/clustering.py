@@ -63,7 +63,7 @@ def stride_seeds(
     Literal mode numbers from 1 and marks the numbers among 0, k, ...,
     k(k-1) that are below the point count, so at most k - 1 seeds.
     """
-    indexed = global_row_index(points, [id_col], name="__row")
+    indexed = global_row_index(points.select(id_col), [id_col], name="__row")
     if mode == STANDARD:
         pos = F.col("__row") - 1
         seed = (pos % k == 0) & (pos < k * k)

@@ -16,8 +16,8 @@ the session's shared checkpoint storage, and every fix-up is read from that
 one copy. This also cuts the lineage, so a lost executor re-reads the
 written table instead of recomputing the shuffle.
 
-Only groups that are actually large pay for this. One partially aggregated
-pass counts the rows per group; groups above ``HOT_GROUP_ROWS`` take the
+Only groups that are actually large pay for this. A small sample of the keys
+finds them; groups above ``HOT_GROUP_ROWS`` take the
 segmented path, and all others a plain window, where each group fits one
 task and no sampling pass or write is needed.
 """
@@ -46,6 +46,8 @@ VAL = "__k_val"
 # Groups with more rows than this take the range-segmented path; a plain
 # window handles every smaller group within one task.
 HOT_GROUP_ROWS = 1_000_000
+# Rows that the sample is expected to hold of a group of just that size.
+HOT_SAMPLE_ROWS = 1_000
 # Most hot-group keys broadcast for the split; beyond it every group is segmented.
 MAX_HOT_GROUPS = 100_000
 
@@ -100,18 +102,22 @@ def split_hot_groups(
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """``(plain, hot)``: the rows of groups with at most ``hot_rows`` rows, and of larger groups.
 
-    A side is None when it is empty. Group sizes come from one partially
-    aggregated pass. There are at most ``rows / hot_rows`` hot groups; their
+    A side is None when it is empty. Large groups are found in a sample of the
+    keys, so near-unique groups cause no shuffle of the whole input. The sample
+    decides only which way a group is computed, never its result; a group of
+    half ``hot_rows`` or more can count as large. There are at most ``rows / hot_rows`` hot groups; their
     keys (checked to be at most ``MAX_HOT_GROUPS``) are broadcast, so the
     split itself moves no rows. ``hot_rows=0`` treats every group as hot.
     """
     hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
     if hot_rows <= 0:
         return None, df
+    fraction = min(1.0, HOT_SAMPLE_ROWS / hot_rows)
+    seen = df.select(*keys) if fraction == 1 else df.select(*keys).sample(fraction, seed=0)
     big = (
-        df.groupBy(*keys)
+        seen.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__k_gsize"))
-        .filter(F.col("__k_gsize") > hot_rows)
+        .filter(F.col("__k_gsize") > (hot_rows if fraction == 1 else hot_rows * fraction / 2))
         .select(*keys)
     )
     found = big.limit(MAX_HOT_GROUPS + 1).collect()
@@ -347,10 +353,12 @@ def rolling_mean(
         F.broadcast(offsets),
         [SEG, *keys],
         "inner",
-    ).withColumn("__h_grn", F.col(LOCAL) + F.col(OFFSET))
-    cond = (tails[GRN] >= heads["__h_grn"] + start) & (
-        tails[GRN] <= F.least(heads["__h_grn"] + end, heads[OFFSET])
     )
+    # Each head names the rows it lacks, so a group with many segments is joined row by row.
+    row = F.col(LOCAL) + F.col(OFFSET)
+    first, last = F.greatest(row + start, F.lit(1)), F.least(row + end, F.col(OFFSET))
+    heads = heads.where(first <= last).withColumn("__h_grn", F.explode(F.sequence(first, last)))
+    cond = tails[GRN] == heads["__h_grn"]
     for k in keys:
         cond = cond & heads[k].eqNullSafe(tails[f"__t_{k}"])
     fixes = (

@@ -19,7 +19,7 @@ from kestrel.operators.validation import split_sales, valid_sales
 from kestrel.operators.versions import latest_sales
 from kestrel.operators.windows import global_row_index as index_rows
 from kestrel.operators.windows import group_row_number, moving_average, rolling_mean, top_n_per_group
-from kestrel.session import ensure_checkpoint_dir, read_table, scratch_path
+from kestrel.session import ensure_checkpoint_dir, read_table, scratch_path, write_once
 from kestrel.sources.files import bucketed_save, parquet_round_trip, sequence_file_round_trip
 
 
@@ -89,7 +89,7 @@ SELECT count(*) AS row_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tota
 def row_number_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's lines numbered from 1 by descending price (NULL last), then id, load time."""
     ranked = group_row_number(
-        sales(spark, data_dir),
+        sales(spark, data_dir).select("id", "product_id", "price", "loaded_at"),
         ["product_id"],
         [F.col("price").desc_nulls_last(), F.col("id").asc(), F.col("loaded_at").asc()],
         name="rn",
@@ -130,8 +130,8 @@ FROM product_sales
 
 def global_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line numbered 1..N in load order, without a single-partition step."""
-    order = [F.col(c).asc_nulls_first() for c in ("loaded_at", "id", "sales_date", "quantity", "price")]
-    return index_rows(sales(spark, data_dir), order, name="row_index").select(
+    order = ["loaded_at", "id", "sales_date", "quantity", "price"]
+    return index_rows(sales(spark, data_dir).select(*order), order, name="row_index").select(
         "row_index", "id", "loaded_at"
     )
 
@@ -369,7 +369,8 @@ FROM ({CURRENT_VALID_SQL}) GROUP BY product_id, sale_date
 
 def clean_price_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-sale moving average of price per product over current, date-valid lines."""
-    cur = current_valid_sales(sales(spark, data_dir)).select("id", "product_id", "sale_date", "price")
+    # Written once: the average reads its input more than once, and finding the current lines is most of the work.
+    cur = write_once(current_valid_sales(sales(spark, data_dir)).select("id", "product_id", "sale_date", "price"), "sales-dated")
     avg = rolling_mean(
         cur, ["product_id"], [F.col("sale_date").asc(), F.col("id").asc()], "price", "__avg", BACK_FRAME
     )

@@ -141,8 +141,8 @@ def test_stride_seeds_positions(spark, sample_points):
 
 def test_kmeans_costs_no_more_than_plain_lloyd(spark, sf001):
     """The trained labelling against ten plain steps from every fifth point."""
-    rows = points.points(spark, sf001).orderBy("point_id").toPandas()
-    labels = points.kmeans_clusters(spark, sf001).toPandas()
+    rows = point_jobs.points(spark, sf001).orderBy("point_id").toPandas()
+    labels = point_jobs.kmeans_clusters(spark, sf001).toPandas()
     assert sorted(labels["point_id"]) == list(rows["point_id"])
     xyz = rows[["x", "y", "z"]].to_numpy(float)
 
