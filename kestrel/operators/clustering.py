@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.merge import BatchTable
 from kestrel.operators.windows import global_row_index, top_n_per_group
-from kestrel.session import list_names, path_exists
 
 STANDARD = "standard"
 LITERAL = "literal"
@@ -241,16 +241,6 @@ class ClusteringRun:
     summary: DataFrame
 
 
-def _last_finished_step(spark: SparkSession, state_dir: str) -> int:
-    steps = []
-    for name in list_names(spark, f"{state_dir}/state"):
-        if name.startswith("step="):
-            n = int(name.split("=", 1)[1])
-            if path_exists(spark, f"{state_dir}/state/{name}/_SUCCESS"):
-                steps.append(n)
-    return max(steps, default=0)
-
-
 def neighbour_clustering(
     points: DataFrame,
     state_dir: str,
@@ -261,15 +251,19 @@ def neighbour_clustering(
 ) -> ClusteringRun:
     """Run (or resume) the clustering and return its final neighbours and summary.
 
-    ``state_dir`` holds ``state/step=N`` (one row per seed after step N) and
-    ``neighbours/step=N`` (the neighbours found in step N). A run that finds
+    ``state_dir`` holds a batch per step in ``state`` (one row per seed after the
+    step) and in ``neighbours`` (those found in the step). A run that finds
     finished steps there continues after the last one. ``stop_after`` ends
     the run after that many new steps, to exercise a resume.
     """
     spark = points.sparkSession
     p = params
     seeds = seed_points(points, p.k, id_col, dims, p.mode)
-    last = _last_finished_step(spark, state_dir)
+    states = BatchTable(f"{state_dir}/state", _state_schema(dims))
+    found_type = "seed_id bigint, neighbour_rank bigint, {} {}, distance double".format(id_col, points.schema[id_col].dataType.simpleString())
+    found_fields = [*T.StructType.fromDDL(found_type).fields, *(points.schema[d] for d in dims)]
+    neighbourhoods = BatchTable(f"{state_dir}/neighbours", T.StructType(found_fields))
+    last = max(map(int, states.finished(spark)), default=0)
     if last == 0:
         rows = [
             (int(r["seed_id"]), [float(r[d]) for d in dims])
@@ -282,7 +276,7 @@ def neighbour_clustering(
             for sid, coords in rows
         ]
     else:
-        state = [r.asDict() for r in spark.read.parquet(f"{state_dir}/state/step={last}").collect()]
+        state = [r.asDict() for r in states.read(spark, [states.folder_of(spark, last)]).drop("batch").collect()]
     candidates = candidate_points(points, seeds, id_col, dims).persist(StorageLevel.MEMORY_AND_DISK)
     step = last
     new_steps = 0
@@ -292,8 +286,9 @@ def neighbour_clustering(
             active = [s for s in state if not s["done"]]
             centres = [(s["seed_id"], [s[f"new_{d}"] for d in dims]) for s in active]
             found = nearest(candidates, centres, p.m, id_col, dims, p.mode)
-            found.write.mode("overwrite").parquet(f"{state_dir}/neighbours/step={step}")
-            stored = spark.read.parquet(f"{state_dir}/neighbours/step={step}")
+            if not neighbourhoods.folder_of(spark, step):
+                neighbourhoods.append(step, found)
+            stored = neighbourhoods.read(spark, [neighbourhoods.folder_of(spark, step)])
             moved = {r["seed_id"]: r for r in centroid_update(stored, dims, p.mode).collect()}
             nxt = []
             for s in state:
@@ -311,18 +306,16 @@ def neighbour_clustering(
                      "done": converged or step >= p.max_steps,
                      **{f"new_{d}": v for d, v in zip(dims, new)}}
                 )
-            spark.createDataFrame(nxt, _state_schema(dims)).coalesce(1).write.mode("overwrite").parquet(
-                f"{state_dir}/state/step={step}"
-            )
+            states.append(step, spark.createDataFrame(nxt, _state_schema(dims)).coalesce(1))
             state = nxt
             new_steps += 1
     finally:
         candidates.unpersist()
-    final = spark.read.parquet(f"{state_dir}/state/step={step}") if step > 0 else spark.createDataFrame(
+    final = states.read(spark, [states.folder_of(spark, step)]).drop("batch") if step > 0 else spark.createDataFrame(
         [], _state_schema(dims)
     )
     if step > 0:
-        nb = spark.read.parquet(f"{state_dir}/neighbours")
+        nb = neighbourhoods.read(spark).withColumn("step", F.col("batch").cast("long"))
         neighbours = nb.join(
             final.select("seed_id", "steps", "converged"),
             (nb["seed_id"] == final["seed_id"]) & (nb["step"] == final["steps"]),
