@@ -1,110 +1,193 @@
 """How much a text resembles a target corpus, by the difference of two language models' losses.
 
 Two word-bigram models, one of the target texts and one of all others, share
-one hashed vocabulary and one smoothing, and the larger corpus is scaled to the
-size of the smaller. A text's score is its loss per word under the background
-model less its loss under the target model. A text's own words are taken out of
-the model that contains them, so no text is favoured for having been counted.
+one vocabulary and one smoothing, and the larger corpus is scaled to the size of
+the smaller. A text's score is its loss per word under the background model less
+its loss under the target model. A text's own words are taken out of the model
+that contains them, so no text is favoured for having been counted.
+
+Every word and every pair of neighbours has a count of its own, so the models
+grow with the corpus and are never held in one place. Texts are read in chunks.
+A chunk asks once for each of its distinct words and pairs, however often they
+occur in it, so a word that is in every text is no more work than a rare one.
 """
 
 from __future__ import annotations
 
-import zlib
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import open_file, stored
-from kestrel.llm.words import WordMemo, flat_words, text_batches
+from kestrel.llm.storage import stored
+from kestrel.llm.words import WordMemo, flat_words, text_slices
 
-#: Sizes of the hashed vocabulary and of the hashed table of word pairs; they bound the models however large the corpus is.
-WORDS, PAIRS = 1 << 18, 1 << 20
 #: Weight of a word's overall frequency against its frequency after the word before it.
 BACKOFF = 20.0
+#: Words of a chunk of texts; a longer text is a chunk of its own.
+CHUNK_WORDS = 1_000_000
+#: Counts are summed in at least so many parts, and in more when a part would get more than PART_WORDS of the corpus.
+LEAST_PARTS, PART_WORDS = 1024, 4_000_000
 
 
-class _Buckets(WordMemo):
+class _Codes(WordMemo):
+    """64-bit codes of distinct words in lower case."""
+
     def _forget(self) -> None:
-        self.at = np.zeros(0, np.int64)
+        self.codes = np.zeros(0, np.uint64)
 
     def _add(self, words: list[str]) -> None:
-        self.at = np.concatenate([self.at, np.fromiter((zlib.crc32(w.lower().encode("utf-8", "replace")) % WORDS for w in words), np.int64, len(words))])
+        from xxhash import xxh64_intdigest
 
+        self.codes = np.concatenate([self.codes, np.fromiter((xxh64_intdigest(w.lower()) for w in words), np.uint64, len(words))])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed: first the lowest bytes of all, then the next ones."""
+    import pyarrow as pa
+
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    import pyarrow as pa
+
+    if not count:
+        return np.zeros(0, np.uint64)
+    found = np.frombuffer(pa.decompress(data, 8 * int(count), codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(found.reshape(8, -1).T).view("<u8").ravel()
 
-def _events(memo: _Buckets, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's text, bucket, the bucket before it (0 at the start of a text) and the bucket of both."""
-    words, counts = flat_words(texts)
-    numbers = memo.numbers(words)
-    word, text = memo.at[numbers], np.repeat(np.arange(len(texts)), counts)
-    before = np.concatenate([[0], word[:-1]])[: len(word)]
-    before[(np.cumsum(counts) - counts)[counts > 0]] = 0
-    mixed = (before.astype(np.uint64) * np.uint64(WORDS) + word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return text, word, before, (mixed >> np.uint64(44)).astype(np.int64)
 
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    """Each 64-bit code's place in a fixed shuffling of all of them."""
+    codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    codes = (codes ^ (codes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return codes ^ (codes >> np.uint64(31))
 
-def count_models(docs: DataFrame) -> DataFrame:
-    """Count words, contexts and pairs over all texts of ``docs`` (text, target): bucket, other, target.
 
-    The table is in shared storage, where every task can read it; its size is bounded by the number of buckets.
+def _chunks(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` (doc_id, text) as numbered words, many texts to a row.
+
+    ``counts`` has each text's number of words, ``vocabulary`` the codes of the
+    chunk's distinct words, and ``words`` the place in it of every word.
+    """
+
+    def read(batches):
+        import pyarrow as pa
+
+        def chunk():
+            ids, counts, codes = zip(*held)
+            vocabulary, words = np.unique(np.concatenate(codes), return_inverse=True)
+            row = (uuid.uuid4().hex, [i for some in ids for i in some], np.concatenate(counts), vocabulary.view(np.int64), _packed(words))
+            return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, fields)], schema=fields)
+
+        longs = pa.list_(pa.int64())
+        fields = pa.schema([("chunk", pa.string()), ("doc_ids", longs), ("counts", longs), ("vocabulary", longs), ("words", pa.binary())])
+        memo, held, size = _Codes(), [], 0
+        for batch in batches:
+            ids = batch.column(0).to_pylist()
+            for lo, hi, texts in text_slices(batch.column(1)):
+                words, counts = flat_words(texts)
+                if held and size + len(words) > CHUNK_WORDS:
+                    yield chunk()
+                    held, size = [], 0
+                numbers = memo.numbers(words)
+                held.append((ids[lo:hi], counts, memo.codes[numbers]))
+                size += len(words) + len(texts)
+        if held:
+            yield chunk()
+
+    columns = "chunk string, doc_ids array<long>, counts array<long>, vocabulary array<long>, words binary"
+    return docs.select("doc_id", "text").mapInArrow(read, columns)
+
+
+def _events(vocabulary: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that a chunk's texts are counted under, and for every word the places in them of itself, its context and both as a pair.
+
+    A word's context is the word before it, or the start of the text. Keys have 64 bits: the chance that any two
+    of a billion words and pairs share a count is 3 in 100.
     """
+    before = np.concatenate([[0], words + 1])[: len(words)]
+    before[(np.cumsum(counts) - counts)[counts > 0]] = 0
+    contexts, size = _mixed(np.concatenate([np.ones(1, np.uint64), vocabulary])), max(len(vocabulary), 1)
+    pairs, pair = np.unique(before * size + words, return_inverse=True)
+    keys = np.concatenate([vocabulary, contexts, _mixed(contexts[pairs // size] + vocabulary[pairs % size])])
+    return keys, np.stack([words, len(vocabulary) + before, len(vocabulary) + len(contexts) + pair])
+
+
+def _read_chunk(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's corpus (1 for the target) and number of words, and the chunk's ``_events``."""
+    places, counts, vocabulary = (row[name].values.to_numpy() for name in ("places", "counts", "vocabulary"))
+    targets = np.zeros(len(counts), np.int64)
+    targets[places] = 1
+    words = _unpacked(row["words"].as_py(), counts.sum()).astype(np.int64)
+    return targets, counts, *_events(vocabulary.view(np.uint64), words, counts)
+
+
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending order of keys, the parts that have keys, and where each one begins."""
+    order = np.argsort(keys)
+    part = (keys[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    return order, *np.unique(part.astype(np.int64), return_index=True)
+
+
+def count_models(chunks: DataFrame, parts: int) -> DataFrame:
+    """How often the keys of each chunk occur in all chunks: chunk, part, other, target, in the order of ``_by_part``."""
 
     def count(batches):
         import pyarrow as pa
 
-        memo, total = _Buckets(), np.zeros((2, 2 * WORDS + PAIRS), np.int64)
         for batch in batches:
-            texts, target = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), np.int64)
-            for lo, hi in text_batches(texts):
-                text, word, before, pair = _events(memo, texts[lo:hi])
-                corpus = target[lo:hi][text] * total.shape[1]
-                for at in (word, WORDS + before, 2 * WORDS + pair):
-                    total += np.bincount(corpus + at, minlength=total.size).reshape(total.shape)
-        at = np.flatnonzero(total.any(axis=0))
-        for lo in range(0, len(at), 100_000):
-            part = at[lo : lo + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[0, part]), pa.array(total[1, part])], names=["bucket", "other", "target"])
+            for row in range(batch.num_rows):
+                row = {name: batch.column(i)[row] for i, name in enumerate(batch.schema.names)}
+                targets, counts, keys, at = _read_chunk(row)
+                near = np.repeat(targets, counts) == 1
+                order, found, starts = _by_part(keys, parts)
+                columns = [keys, *(np.bincount(at[:, own].ravel(), minlength=len(keys)) for own in (~near, near))]
+                keys, other, target = (np.split(c[order], starts[1:]) if len(found) else [] for c in columns)
+                steps = [np.diff(k, prepend=np.uint64(0)) for k in keys]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["chunk"].as_py()] * len(found), pa.string()), pa.array(found), pa.array(list(map(len, keys)), pa.int64()), *(pa.array([_packed(n) for n in c], pa.binary()) for c in (steps, other, target))],
+                    names=["chunk", "part", "size", "steps", "other", "target"],
+                )
 
-    parts = docs.select("text", "target").mapInArrow(count, "bucket long, other long, target long")
-    return stored(parts.groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("target").alias("target")), "bucket-counts")
+    def total(table):
+        import pyarrow as pa
+
+        sizes = table["size"].to_pylist()
+        keys = [np.cumsum(_unpacked(s, n)) for s, n in zip(table["steps"].to_pylist(), sizes)]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        columns = []
+        for name in ("other", "target"):
+            counts = np.concatenate([_unpacked(c, n) for c, n in zip(table[name].to_pylist(), sizes)])
+            sums = np.bincount(at, counts, len(distinct)).astype(np.int64)
+            columns.append(pa.array([_packed(c) for c in np.split(sums[at], np.cumsum(sizes)[:-1])], pa.binary()))
+        return pa.table([table["chunk"], table["part"], *columns], names=["chunk", "part", "other", "target"])
 
+    counted = chunks.mapInArrow(count, "chunk string, part long, size long, steps binary, other binary, target binary")
+    return counted.groupBy("part").applyInArrow(total, "chunk string, part long, other binary, target binary")
 
-def load_models(files: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The counts in the files of a ``count_models`` table, and the scale that makes both corpora equally large.
 
-    Rows are the background and target corpora; columns are words, then contexts, then pairs.
+def score_texts(targets: np.ndarray, counts: np.ndarray, at: np.ndarray, model: np.ndarray, sizes: np.ndarray, distinct: int) -> np.ndarray:
+    """Mean losses (background, target) of every text, each text's own counts removed from its corpus.
+
+    ``model`` has the counts of the keys that ``at`` points to, ``sizes`` the words of both corpora, ``distinct`` those of the vocabulary.
     """
-    from pyarrow import parquet
-
-    found = np.zeros((2, 2 * WORDS + PAIRS), np.float32)
-    for file in files:
-        with open_file(file) as source:
-            part = parquet.read_table(source)
-        at = part["bucket"].to_numpy()
-        found[0, at], found[1, at] = part["other"].to_numpy(), part["target"].to_numpy()
-    sizes = np.maximum(found[:, :WORDS].sum(axis=1, dtype=np.float64), 1)
-    return found, sizes.min() / sizes
-
-
-def score_texts(memo: _Buckets, model: np.ndarray, scale: np.ndarray, texts: list[str | None], target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words and mean losses (background, target) of every text, each text's own counts removed from its corpus."""
-    text, word, before, pair = _events(memo, texts)
-    counts = np.bincount(text, minlength=len(texts))
+    text, scale = np.repeat(np.arange(len(counts)), counts), np.maximum(sizes, 1).min() / np.maximum(sizes, 1)
     own = []
-    for at, size in ((word, WORDS), (before, WORDS), (pair, PAIRS)):
-        _, back, times = np.unique(text * size + at, return_inverse=True, return_counts=True)
+    for places in at:
+        _, back, times = np.unique(text * model.shape[1] + places, return_inverse=True, return_counts=True)
         own.append(times[back])
     losses = []
     for k in (0, 1):
-        mine = (target[text] == k).astype(np.float64)
-        words, contexts, pairs = (
-            np.maximum(model[k, base + at] - mine * o, 0) * scale[k] for base, at, o in zip((0, WORDS, 2 * WORDS), (word, before, pair), own)
-        )
-        total = np.maximum(model[k, :WORDS].sum(dtype=np.float64) - mine * counts[text], 0) * scale[k]
-        overall = (words + 0.1) / (total + 0.1 * WORDS)
-        chance = (pairs + BACKOFF * overall) / (np.maximum(contexts, pairs) + BACKOFF)
-        losses.append(np.bincount(text, -np.log(chance), len(texts)) / np.maximum(counts, 1))
-    return counts, np.stack(losses)
+        mine = targets[text] == k
+        words, contexts, pairs = ((model[k, places] - mine * o) * scale[k] for places, o in zip(at, own))
+        total = (sizes[k] - mine * counts[text]) * scale[k]
+        overall = (words + 0.1) / (total + 0.1 * distinct)
+        chance = (pairs + BACKOFF * overall) / (contexts + BACKOFF)
+        losses.append(np.bincount(text, -np.log(chance), len(counts)) / np.maximum(counts, 1))
+    return np.stack(losses)
 
 
 def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -115,23 +198,28 @@ def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     it to rank texts; a small target's sparser counts shift all scores alike.
     Texts without words, null included, have losses and score 0.
     """
-    ids = target.select("doc_id").distinct().withColumn("target", F.lit(1))
+    chunks = stored(_chunks(docs), "numbered-texts")
+    texts = chunks.select("chunk", F.posexplode(F.arrays_zip("doc_ids", "counts")).alias("place", "text")).select("chunk", "place", "text.*")
     # The target grows with the corpus, so it is never copied to every worker: one plan at every size.
-    marked = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(0)).alias("target"))
-    marked = stored(marked, "marked-texts")
-    files = count_models(marked).inputFiles()
-
-    def score(batches):
+    ids = target.select(F.col("doc_id").alias("doc_ids")).distinct().hint("merge")
+    near = stored(texts.join(ids, "doc_ids").groupBy("chunk").agg(F.collect_list("place").alias("places"), F.sum("counts").alias("n_words")), "target-texts")
+    n_words, n_target = (df.agg(F.coalesce(F.sum(c), F.lit(0))).first()[0] for df, c in ((texts, "counts"), (near, "n_words")))
+    sizes = np.array([n_words - n_target, n_target])
+    distinct = chunks.select(F.explode("vocabulary")).distinct().count()
+    parts = max(LEAST_PARTS, int(sizes.sum()) // PART_WORDS)
+
+    def score(chunk, totals):
         import pyarrow as pa
 
-        memo, (model, scale) = _Buckets(), load_models(files)
-        for batch in batches:
-            texts, own = batch.column(1).to_pylist(), np.array(batch.column(2).to_pylist(), np.int64)
-            for lo, hi in text_batches(texts):
-                counts, (other, near) = score_texts(memo, model, scale, texts[lo:hi], own[lo:hi])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[lo:hi], pa.array(counts), pa.array(near), pa.array(other), pa.array(other - near)],
-                    names=["doc_id", "n_words", "target_loss", "background_loss", "score"],
-                )
-
-    return marked.mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+        row = {name: chunk[name][0] for name in chunk.column_names}
+        targets, counts, keys, at = _read_chunk(row)
+        order, _, starts = _by_part(keys, parts)
+        lengths, totals = np.diff(starts, append=len(keys)), totals.sort_by("part")
+        model = np.zeros((2, len(keys)), np.int64)
+        for k, name in enumerate(("other", "target")):
+            model[k, order] = np.concatenate([_unpacked(c, n) for c, n in zip(totals[name].to_pylist(), lengths, strict=True)])
+        other, near = score_texts(targets, counts, at, model, sizes, distinct)
+        return pa.table([row["doc_ids"].values, pa.array(counts), pa.array(near), pa.array(other), pa.array(other - near)], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    marked = chunks.join(near.select("chunk", "places").hint("merge"), "chunk", "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
+    return marked.groupBy("chunk").cogroup(count_models(marked, parts).groupBy("chunk")).applyInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")

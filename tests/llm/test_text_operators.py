@@ -2,8 +2,10 @@
 
 import gzip
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -118,6 +120,31 @@ def test_texts_like_the_target_score_higher(spark, odd_docs):
     assert len(odd) == 10 and all(r["score"] == 0 for r in odd if not r["n_words"])
 
 
+def test_losses_come_from_exact_counts(spark, monkeypatch):
+    """Thousands of rare words and pairs keep counts of their own, in one chunk or many."""
+    random.seed(7)
+    texts = [[f"w{int(random.paretovariate(0.3)) % 10**6}" for _ in range(random.randint(0, 1500))] for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(ws)) for i, ws in enumerate(texts)], "doc_id long, text string").repartition(3)
+    count = lambda ws: (Counter(ws), Counter(["", *ws][: len(ws)]), Counter(zip(["", *ws], ws)))
+    near = lambda i: int(i % 3 == 0)
+    models = [[sum((count(ws)[part] for i, ws in enumerate(texts) if near(i) == k), Counter()) for part in range(3)] for k in (0, 1)]
+    sizes, distinct = [m[0].total() for m in models], len(models[0][0] | models[1][0])
+
+    def loss(i, k):
+        words, contexts, pairs = (m - own if near(i) == k else m for m, own in zip(models[k], count(texts[i])))
+        scale, total = min(sizes) / sizes[k], words.total()
+        overall = lambda w: (words[w] * scale + 0.1) / (total * scale + 0.1 * distinct)
+        return -sum(math.log((pairs[v, w] * scale + 20 * overall(w)) / (contexts[v] * scale + 20)) for v, w in zip(["", *texts[i]], texts[i])) / max(1, len(texts[i]))
+
+    for most in (1_000_000, 5000):
+        monkeypatch.setattr(domain_scores, "CHUNK_WORDS", most)
+        found = domain_scores.score_against_target(docs, docs.where("doc_id % 3 = 0")).collect()
+        assert sorted(r["doc_id"] for r in found) == list(range(60))
+        for r in found:
+            assert r["n_words"] == len(texts[r["doc_id"]])
+            assert (r["background_loss"], r["target_loss"]) == pytest.approx((loss(r["doc_id"], 0), loss(r["doc_id"], 1)))
+
+
 def longest_run(a, b, least):
     runs = [(n, -i) for i in range(len(a)) for j in range(len(b)) for n in range(least, min(len(a) - i, len(b) - j) + 1) if a[i : i + n] == b[j : j + n] and min(a[i : i + n]) > 0]
     return max(runs, default=(0, 0))[0]
