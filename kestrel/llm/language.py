@@ -111,17 +111,17 @@ def best_labels(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nd
     order = np.argsort(-counts, kind="stable")
     begins = (np.cumsum(counts) - counts)[order]
     active = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
-    back = np.zeros(scores.shape, np.int8)
+    back = np.zeros(scores.shape, np.int16)
     state = np.zeros((len(counts), scores.shape[1]), np.float64)
-    labels = np.arange(scores.shape[1], dtype=np.int8)
+    labels = np.arange(scores.shape[1], dtype=np.int16)
     for step, n in enumerate(active.tolist()):
         at, now = begins[:n] + step, state[:n]
         best = now.argmax(axis=1)
         switched = now[np.arange(n), best][:, None] - penalty
         back[at] = np.where(now >= switched, labels, best[:, None]) if step else labels
         state[:n] = np.maximum(now, switched) + scores[at]
-    out = np.zeros(len(scores), np.int8)
-    last = state.argmax(axis=1).astype(np.int8)
+    out = np.zeros(len(scores), np.int16)
+    last = state.argmax(axis=1).astype(np.int16)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at = begins[:n] + step

@@ -76,6 +76,12 @@ def test_viterbi_finds_the_best_labelling():
             at += n
 
 
+def test_labels_beyond_a_byte():
+    scores = np.zeros((6, 300))
+    scores[[0, 1, 2, 3, 4, 5], [299, 299, 299, 130, 130, 130]] = 5.0
+    assert language.best_labels(scores, np.array([4, 2]), 1.0).tolist() == [299, 299, 299, 130, 130, 130]
+
+
 def test_held_out_languages(spark, sf001, odd_docs, no_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.train(docs.where("doc_id % 5 != 0"))
