@@ -171,6 +171,16 @@ class LanguageLabeler:
             shares.append(held.max(axis=1) / np.maximum(total, 1))
         return names, np.concatenate([np.zeros(0), *shares])
 
+    def known_shares(self, texts: list[str | None]) -> np.ndarray:
+        """The share of each text's letters that learned languages account for together; 0 without letters."""
+        shares = []
+        for lo, hi in text_batches(texts):
+            words, counts = flat_words(texts[lo:hi])
+            at, text = self._memo.numbers(words), np.repeat(np.arange(hi - lo), counts)
+            known, total = (np.bincount(text, letters[at], hi - lo) for letters in (self._memo.familiar, self._memo.letters))
+            shares.append(known / np.maximum(total, 1))
+        return np.concatenate([np.zeros(0), *shares])
+
 
 def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit a model on ``labelled`` (doc_id, text, lang) rows with a text and a language.
@@ -229,14 +239,14 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with a known language in at least ``least_share`` of their letters; all columns stay as they are."""
+    """The rows of ``docs`` with known languages, one or several, in at least ``least_share`` of their letters; all columns stay as they are."""
 
     def keep(batches):
         import pyarrow as pa
 
         labeler = LanguageLabeler(model)
         for batch in batches:
-            names, shares = labeler.predict(batch.column(batch.schema.get_field_index("text")).to_pylist())
-            yield batch.filter(pa.array((np.array(names, object) != UNKNOWN) & (shares >= least_share), pa.bool_()))
+            shares = labeler.known_shares(batch.column(batch.schema.get_field_index("text")).to_pylist())
+            yield batch.filter(pa.array((shares > 0) & (shares >= least_share), pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema) if model.languages else docs.limit(0)

@@ -95,6 +95,15 @@ def test_held_out_languages(spark, sf001, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language.label_languages(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_several_known_languages_stay(spark):
+    # Made-up languages, each with an alphabet of its own.
+    words = {"aa": "abcd bcda cdab ", "bb": "бвгд вгдб гдбв ", "cc": "αβγδ βγδα γδαβ "}
+    model = language.train(spark.createDataFrame([(i, text * 20, lang) for i, (lang, text) in enumerate(words.items())], "doc_id long, text string, lang string"))
+    texts = [words["aa"] * 8 + words["bb"] * 7 + words["cc"] * 5, words["aa"] * 4 + "אבגד " * 20, "12 34"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["doc_id"] for r in language.keep_recognised(docs, model).collect()] == [0]
+
+
 def test_held_out_toxicity(spark, odd_docs, no_docs):
     # Invented words stand for insults.
     random.seed(4)
