@@ -9,6 +9,9 @@ does not matter to it, so shuffled sentences are caught as well.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,25 +26,42 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _SLOT_BITS = 24
 
 
+#: Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+
+
+def split_word(word: str) -> list[str]:
+    """The letters and digits of ``word`` in lower case; each character of a script without spaces is a word of its own."""
+    if not _UNSPACED.search(word):
+        parts = ["".join(filter(str.isalnum, word)).lower()]
+    else:
+        # Vowel signs of these scripts are marks, not letters, and tell words apart.
+        parts = ["".join(c for c in part if c.isalnum() or unicodedata.category(c)[0] == "M").lower() for part in _UNSPACED.split(word)]
+    return [part for part in parts if part]
+
+
 class _Codes(WordMemo):
-    """64-bit codes of distinct words by their letters and digits in lower case; zero for other words."""
+    """64-bit codes of what ``split_word`` makes of distinct words: ``sizes`` codes from ``starts`` on for each."""
 
     def _forget(self) -> None:
-        self.codes = np.zeros(0, np.uint64)
+        self.codes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _add(self, words: list[str]) -> None:
         from xxhash import xxh64_intdigest
 
-        clean = ("".join(filter(str.isalnum, w)).lower() for w in words)
-        found = np.array([xxh64_intdigest(w) | 1 if w else 0 for w in clean], np.uint64)
-        self.codes = np.concatenate([self.codes, found])
+        split = [split_word(w) for w in words]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        self.starts = np.concatenate([self.starts, len(self.codes) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.codes = np.concatenate([self.codes, np.array([xxh64_intdigest(w) | 1 for ws in split for w in ws], np.uint64)])
 
     def sequences(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all texts' words in a row, words without letters or digits left out, and each text's count."""
         words, counts = flat_words(texts)
         numbers = self.numbers(words)
-        codes, text = self.codes[numbers], np.repeat(np.arange(len(texts)), counts)
-        return codes[codes != 0], np.bincount(text[codes != 0], minlength=len(texts))
+        sizes, text = self.sizes[numbers], np.repeat(np.arange(len(texts)), counts)
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - np.cumsum(sizes) + sizes, sizes)
+        return self.codes[at], np.bincount(np.repeat(text, sizes), minlength=len(texts))
 
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
@@ -159,6 +179,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words:
     Returns doc_id, item_id, coverage (0 to 1), tiles and longest (words of the
     longest tile), one row per document and item. Items of fewer than
     ``least_words`` words are never found; null and empty texts hold nothing.
+    In scripts written without spaces every character counts as a word.
     """
     items = stored(_item_words(benchmark, least_words), "items")
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))

@@ -176,6 +176,14 @@ def test_tiles_are_the_longest_free_runs():
         assert longest_run(item, text, 2) == 0
 
 
+def test_benchmark_passages_without_spaces(spark):
+    items = {1: "水在一百度时沸腾并变成蒸汽。", 2: "น้ำเดือดที่อุณหภูมิหนึ่งร้อยองศา"}
+    texts = {1: f"众所周知,{items[1]}这是常识。", 2: f"ครูบอกว่า{items[2]}เสมอ", 3: "今天天气很好我们去公园散步吧", 4: "plain words only in this short text"}
+    docs, benchmark = (spark.createDataFrame(list(rows.items()), f"{name} long, text string") for rows, name in ((texts, "doc_id"), (items, "item_id")))
+    found = string_tiling.find_benchmark_passages(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in found} == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_reordered_benchmark_passages(spark, odd_docs, no_docs):
     words = [f"q{i}" for i in range(30)]
     items = spark.createDataFrame([(1, " ".join(words)), (2, None), (3, "short")], "item_id long, text string")
