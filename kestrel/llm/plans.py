@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import domain_scores, language, packing, simhash, string_tiling, token_planes, toxicity
+from kestrel.llm import collocations, domain_scores, language, packing, secrets, simhash, string_tiling, token_planes, toxicity
 from kestrel.session import read_table, scratch_path
 
 
@@ -65,3 +65,22 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of the item found."""
     return string_tiling.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, and a checksum of those that the patterns found."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    kinds = F.array(*map(F.lit, secrets.KINDS))
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", F.get(kinds, f["kind"]), f["start"], f["end"])), ",")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(i).alias(f"n_{name}") for i, name in enumerate(secrets.KINDS[:3])),
+        F.sha2(as_text(F.filter("findings", lambda f: f["kind"] < 3)), 256).alias("base_sha256"),
+        as_text(F.col("findings")).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 2000 collocations of every language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
