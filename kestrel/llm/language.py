@@ -45,6 +45,8 @@ class LanguageModel(NamedTuple):
 
 
 def _letters(word: str) -> str:
+    if not any(map(str.isalpha, word)):  # accents alone are no letters
+        return ""
     return unicodedata.normalize("NFC", "".join(c for c in word.lower() if c.isalpha() or unicodedata.combining(c)))
 
 

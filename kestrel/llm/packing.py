@@ -22,8 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import stored
-from kestrel.llm.tokens import WordEncoder
+from kestrel.llm.storage import small_batches, stored
+from kestrel.llm.tokens import SLICE_BYTES, WordEncoder
 from kestrel.llm.words import text_slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
@@ -171,7 +171,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int, spaced:
         encoder, part, seen = WordEncoder(tokenizer, spaced), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for lo, hi, texts in text_slices(batch.column(1)):
+            for lo, hi, texts in text_slices(batch.column(1), SLICE_BYTES):
                 ids, lengths = encoder.encode(texts, end)
                 pieces = -(-lengths // capacity)
                 doc = np.repeat(np.arange(hi - lo), pieces)
@@ -237,4 +237,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, capacity: int = 4096) -> DataFrame:
     """Pack all ``docs`` (doc_id, text; null text: empty) into as few sequences of ``capacity`` tokens as the plan finds."""
-    return pack(stored(cut_pieces(docs, tokenizer, end, capacity), "pieces"), capacity)
+    with small_batches(docs.sparkSession):
+        pieces = stored(cut_pieces(docs, tokenizer, end, capacity), "pieces")
+    return pack(pieces, capacity)

@@ -24,6 +24,8 @@ LEAST_COVERAGE = 0.5
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SLOT_BITS = 24
+#: Stands behind the last word of a short text; codes of words are odd.
+_FILL = np.uint64(2)
 
 
 #: Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
@@ -55,13 +57,18 @@ class _Codes(WordMemo):
         self.sizes = np.concatenate([self.sizes, sizes])
         self.codes = np.concatenate([self.codes, np.array([xxh64_intdigest(w) | 1 for ws in split for w in ws], np.uint64)])
 
-    def sequences(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of all texts' words in a row, words without letters or digits left out, and each text's count."""
+    def sequences(self, texts: list[str | None], least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all texts' words in a row, words without letters or digits left out, and each text's count.
+
+        A text of fewer than ``least`` words is filled up with ``_FILL``, so that it equals its exact copies only.
+        """
         words, counts = flat_words(texts)
         numbers = self.numbers(words)
         sizes, text = self.sizes[numbers], np.repeat(np.arange(len(texts)), counts)
         at = np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - np.cumsum(sizes) + sizes, sizes)
-        return self.codes[at], np.bincount(np.repeat(text, sizes), minlength=len(texts))
+        codes, counts = self.codes[at], np.bincount(np.repeat(text, sizes), minlength=len(texts))
+        lack = np.where(counts > 0, np.maximum(least - counts, 0), 0)
+        return np.insert(codes, np.repeat(np.cumsum(counts), lack), _FILL), counts + lack
 
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
@@ -123,14 +130,14 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = LEAST_WORDS) -> list[t
 
 
 def _item_words(benchmark: DataFrame, least: int) -> DataFrame:
-    """item_id, words (their codes as bytes) and seeds (hashes of every ``least`` words) of items long enough to match."""
+    """item_id, words (their codes as bytes) and seeds (hashes of every ``least`` words) of items with any words."""
 
     def read(batches):
         import pyarrow as pa
 
         memo = _Codes()
         for batch in batches:
-            codes, counts = memo.sequences(batch.column(1).to_pylist())
+            codes, counts = memo.sequences(batch.column(1).to_pylist(), least)
             parts = np.split(codes, np.cumsum(counts)[:-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([p.tobytes() for p in parts], pa.binary()), pa.array([np.unique(window_hashes(p, least)).view(np.int64) for p in parts], pa.list_(pa.int64()))],
@@ -150,7 +157,7 @@ def _passages(docs: DataFrame, slots: np.ndarray, least: int) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for lo, hi in text_batches(texts):
-                codes, counts = memo.sequences(texts[lo:hi])
+                codes, counts = memo.sequences(texts[lo:hi], least)
                 if not len(codes):
                     continue
                 text, hashes = np.repeat(np.arange(hi - lo), counts), window_hashes(codes, least)
@@ -177,8 +184,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words:
     """Documents that hold ``least_coverage`` or more of a benchmark item's words in runs of ``least_words`` or more.
 
     Returns doc_id, item_id, coverage (0 to 1), tiles and longest (words of the
-    longest tile), one row per document and item. Items of fewer than
-    ``least_words`` words are never found; null and empty texts hold nothing.
+    longest tile), one row per document and item. An item of fewer than
+    ``least_words`` words is found where it is all of a document; there ``longest``
+    counts the fill as well. Null and empty texts hold nothing.
     In scripts written without spaces every character counts as a word.
     """
     items = stored(_item_words(benchmark, least_words), "items")

@@ -20,8 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import new_file, open_file, stored
-from kestrel.llm.tokens import WordEncoder
+from kestrel.llm.storage import new_file, open_file, small_batches, stored
+from kestrel.llm.tokens import SLICE_BYTES, WordEncoder
 from kestrel.llm.words import text_slices
 
 MARK = b"KPLANES1"
@@ -142,7 +142,7 @@ def write_token_planes(
         encoder, writer, first = WordEncoder(tokenizer, spaced), None, None
         for batch in batches:
             ids_of = batch.column(0).to_numpy(zero_copy_only=False)
-            for lo, hi, texts in text_slices(batch.column(1)):
+            for lo, hi, texts in text_slices(batch.column(1), SLICE_BYTES):
                 if writer is None:
                     out, address = new_file(folder, ".planes")
                     writer, first = PlaneWriter(out, unit, block_ids), int(ids_of[0])
@@ -153,7 +153,8 @@ def write_token_planes(
             yield pa.RecordBatch.from_pydict({"file": [address], "first_doc": [first], "documents": [documents], "ids": [total]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    files = stored(ordered.mapInArrow(write, "file string, first_doc long, documents long, ids long"), "token-files")
+    with small_batches(docs.sparkSession):
+        files = stored(ordered.mapInArrow(write, "file string, first_doc long, documents long, ids long"), "token-files")
     # One row per file: the running total over the list is small however many ids the files hold.
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))

@@ -15,6 +15,9 @@ import numpy as np
 
 from kestrel.llm.words import WordMemo
 
+#: Text to encode at once: enough to share work, and little memory for its words.
+SLICE_BYTES = 200_000
+
 #: A single space between two characters that no tokenizer treats as white space.
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
@@ -25,14 +28,17 @@ class WordEncoder(WordMemo):
 
     ``spaced`` says that a word's ids depend on the space before it, as in
     vocabularies with leading spaces; without it white space leaves no ids.
-    Strings of special tokens inside a text are ordinary text.
+    A special token's string inside a text stands for that token, or with
+    ``literal`` is text like any other.
     """
 
-    def __init__(self, path: str, spaced: bool):
+    def __init__(self, path: str, spaced: bool, literal: bool = False):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = literal
+        added = [] if literal else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._spaced = spaced
         super().__init__()
 
@@ -40,6 +46,17 @@ class WordEncoder(WordMemo):
         self._starts = np.zeros(0, np.int64)
         self._sizes = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
+        self._uses = np.zeros(0, np.int64)
+
+    def _shrink(self) -> None:
+        """Keep the words that were used most, up to half of the memo."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._most_words // 2])
+        kept = kept[self._uses[kept] > 1]
+        names, starts, sizes, uses = list(self._index), self._starts[kept], self._sizes[kept], self._uses[kept]
+        first = np.cumsum(sizes) - sizes
+        self._ids = self._ids[np.repeat(starts - first, sizes) + np.arange(int(sizes.sum()))]
+        self._starts, self._sizes, self._uses = first, sizes, uses // 2
+        self._index = {names[i]: n for n, i in enumerate(kept.tolist())}
 
     def _add(self, words: list[str]) -> None:
         parts, counts = [], []
@@ -51,10 +68,13 @@ class WordEncoder(WordMemo):
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
         self._ids = np.concatenate([self._ids, flat])
+        self._uses = np.concatenate([self._uses, np.zeros(len(sizes), np.int64)])
 
     def _words(self, text: str | None) -> list[str]:
         if not text:
             return []
+        if self._special.search(text):
+            return [text]  # these tokens are found before a text is split
         if not self._spaced:
             return text.split(" ")
         words = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
@@ -67,6 +87,7 @@ class WordEncoder(WordMemo):
         """
         split = [self._words(t) for t in texts]
         at = self.numbers([w for ws in split for w in ws])
+        self._uses += np.bincount(at, minlength=len(self._uses))
         sizes = self._sizes[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         last = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.words import WordMemo, flat_words, text_batches
 
-#: Expected number of labelled texts that the model is fitted on, and the longest text used for fitting.
+#: Expected number of labelled texts that the model is fitted on.
 TRAINING_TEXTS = 12_000
-TRAINING_CHARS = 50_000
 #: A text counts as toxic from this score on, in every language.
 THRESHOLD = 0.3
 _BUCKETS = 1 << 20
@@ -196,13 +195,14 @@ def _calibrate(model: ToxicityModel, parts: list[np.ndarray], toxic: np.ndarray)
 def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 7, epochs: int = 6) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` (doc_id, text, lang) that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
-    A fixed, random-like choice of about ``texts`` labels is used, with texts of
-    up to ``TRAINING_CHARS`` characters. Without labelled texts every score is the same.
+    A fixed, random-like choice of about ``texts`` labels is used, each with its
+    whole text. Null and empty texts train as texts without words, repeated rows count
+    as often as they occur, and without labelled texts every score is the same.
     """
     marked = labels.select("doc_id", "toxic").where("toxic IS NOT NULL")
     share = min(1.0, texts / max(1, marked.count()))
     chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    sample = docs.select("doc_id", "text", "lang").where(F.coalesce(F.char_length("text"), F.lit(0)) <= TRAINING_CHARS)
+    sample = docs.select("doc_id", "text", "lang")
 
     def hashed(batches):
         import pyarrow as pa

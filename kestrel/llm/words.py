@@ -9,9 +9,9 @@ class WordMemo:
     """Numbers words in the order they are first seen and lets a subclass compute features for new ones.
 
     A subclass keeps its features in arrays indexed by those numbers: ``_add``
-    appends them for new words, ``_forget`` empties them. The memo starts over
-    when it holds more than ``most_words`` words, which bounds its memory and
-    changes no result.
+    appends them for new words, ``_forget`` empties them. A memo of more than
+    ``most_words`` words is shrunk, by default to none, which bounds its memory
+    and changes no result.
     """
 
     def __init__(self, most_words: int = 200_000):
@@ -25,11 +25,14 @@ class WordMemo:
     def _add(self, words: list) -> None:
         raise NotImplementedError
 
+    def _shrink(self) -> None:
+        self._index = {}
+        self._forget()
+
     def numbers(self, words: list) -> np.ndarray:
         """The number of each word, valid until the next call."""
         if len(self._index) > self._most_words:
-            self._index = {}
-            self._forget()
+            self._shrink()
         found = list(map(self._index.get, words))
         if None in found:
             missing = [i for i, n in enumerate(found) if n is None]

@@ -9,9 +9,7 @@ from functools import cache
 def _tokenizer(path: str):
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(path)
 
 
 def reference_ids(path: str, text: str | None) -> list[int]:

@@ -194,3 +194,44 @@ def test_reordered_benchmark_passages(spark, odd_docs, no_docs):
     assert [(r["doc_id"], r["item_id"], r["coverage"], r["tiles"], r["longest"]) for r in found] == [(1, 1, 1.0, 2, 15)]
     assert string_tiling.find_benchmark_passages(odd_docs, items).count() == 0
     assert string_tiling.find_benchmark_passages(no_docs, items.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_are_found_as_whole_texts(spark):
+    items = spark.createDataFrame([(1, "Yes."), (2, "blue green red"), (3, "!")], "item_id long, text string")
+    texts = {1: "yes", 2: "yes and no", 3: "Blue, green: red", 4: "blue green", 5: "!", 6: "it is yes or blue green red today"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = string_tiling.find_benchmark_passages(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in found} == {(1, 1, 1.0), (3, 2, 1.0)}
+
+
+def test_accents_alone_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "́̂ ̃", "en"), (2, "plain words", "en")], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.label_languages(docs, language.train(docs)).collect()}
+    assert found == {1: "und", 2: "en"}
+
+
+def test_long_labelled_texts_train_the_classifier(spark):
+    # An invented word stands for an insult; it occurs in long texts only.
+    random.seed(8)
+    rows = [(i, " ".join(random.choices([f"word{k}" for k in range(300)], k=9000) + ["snotling"] * (i % 2)), "xx", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    found = toxicity.score_toxicity(docs, toxicity.train(docs, docs.select("doc_id", "toxic"))).collect()
+    assert np.mean([r["predicted"] == r["doc_id"] % 2 for r in found]) > 0.95
+
+
+def test_responses_equal_a_loop_over_words(spark):
+    random.seed(9)
+    rows = [(i, " ".join(random.choices([f"w{k}" for k in range(40)], k=random.randint(0, 30))), "xx", i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    counts = np.array([0, 1, 2, 7, 0, 30])
+    flat = np.random.default_rng(1).integers(0, len(model.words) + 1, counts.sum())
+    found, _ = toxicity._responses(model, flat, counts)
+    for score, words in zip(found, np.split(flat, np.cumsum(counts)[:-1])):
+        padded, row, tops = [*words.tolist(), *[len(model.words)] * 3], 0, []
+        for width in (1, 2, 3):
+            replies = [sum(model.parts[row + k][padded[i + k]] for k in range(width)) for i in range(max(1, len(words)))]
+            tops += np.max(replies, axis=0).tolist()
+            row += width
+        hidden = np.maximum(np.array(tops) + model.bias, 0)
+        assert abs(hidden @ model.output[:-1] + model.output[-1] - score) < 1e-3
