@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Layout of a valid sale day: four-digit year, two-digit month and day.
 ISO_DAY_PATTERN = "yyyy-MM-dd"
-ISO_DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,3 +35,8 @@ def exact_iso_date(c: Column | str) -> Column:
 def parse_date(c: Column | str, pattern: str = ISO_DAY_PATTERN) -> Column:
     """Text to timestamp with a caller's layout; unparseable text is NULL."""
     return F.try_to_timestamp(_col(c), F.lit(pattern))
+
+
+def in_calendar(seconds: Column | str, origin: int) -> Column:
+    """Whether ``seconds`` after ``origin`` (seconds since 1970, UTC) lie in the years 1 to 9999, which dates can hold."""
+    return _col(seconds).between(-62_135_596_800 - origin, 253_402_300_799 - origin)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction.
 # 'NaN', 'Infinity', '12,5', '1.2.3', '-', '' and exponents do not match.
-DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +29,7 @@ def parse_decimal(c: Column | str) -> Column:
     t = trim_space(c)
     # A double holds no number of over 309 digits, so only longer texts need a second look.
     finite = (F.length(t) < 309) | (F.abs(t.try_cast("double")) < float("inf"))
-    return F.when(t.rlike(DECIMAL_REGEX) & finite, t.cast("double"))
+    return F.when(t.rlike(DECIMAL_REGEX) & finite, t.try_cast("double"))
 
 
 def round_half_up(c: Column | str, scale: int = 0) -> Column:

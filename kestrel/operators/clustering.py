@@ -276,7 +276,7 @@ def neighbour_clustering(
             for sid, coords in rows
         ]
     else:
-        state = [r.asDict() for r in states.read(spark, [states.folder_of(spark, last)]).drop("batch").collect()]
+        state = [r.asDict() for r in states.read(spark, last).drop("batch").collect()]
     candidates = candidate_points(points, seeds, id_col, dims).persist(StorageLevel.MEMORY_AND_DISK)
     step = last
     new_steps = 0
@@ -286,9 +286,9 @@ def neighbour_clustering(
             active = [s for s in state if not s["done"]]
             centres = [(s["seed_id"], [s[f"new_{d}"] for d in dims]) for s in active]
             found = nearest(candidates, centres, p.m, id_col, dims, p.mode)
-            if not neighbourhoods.folder_of(spark, step):
+            if not neighbourhoods.holds(spark, step):
                 neighbourhoods.append(step, found)
-            stored = neighbourhoods.read(spark, [neighbourhoods.folder_of(spark, step)])
+            stored = neighbourhoods.read(spark, step)
             moved = {r["seed_id"]: r for r in centroid_update(stored, dims, p.mode).collect()}
             nxt = []
             for s in state:
@@ -311,7 +311,7 @@ def neighbour_clustering(
             new_steps += 1
     finally:
         candidates.unpersist()
-    final = states.read(spark, [states.folder_of(spark, step)]).drop("batch") if step > 0 else spark.createDataFrame(
+    final = states.read(spark, step).drop("batch") if step > 0 else spark.createDataFrame(
         [], _state_schema(dims)
     )
     if step > 0:

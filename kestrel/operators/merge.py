@@ -1,53 +1,140 @@
 """Tables that grow by whole batches on shared storage.
 
-A batch is written once, to a folder of its own, and counts only when that
-folder is complete. A job that stops at any point and runs again therefore
-leaves out an unfinished folder, writes that batch anew and applies no batch
-twice. Adding a batch costs what the batch costs, however large the table is;
-upserts by key take the latest version of each key when the table is read.
+A batch is written to new files, and counts once an entry in the table's log
+names them. A job that stops at any point and runs again therefore leaves out unfinished
+batches, writes them anew and applies none twice. A read takes the files that the log names, so it never
+sees part of a batch and lists no folders. Small files are packed
+into larger ones from time to time; one log entry puts the new files in the place of the old.
+Upserts by key take the latest version of each key when the table is read.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.session import list_names, path_exists
+from kestrel.session import create_file, delete_file, list_names, list_sizes, read_file
+
+#: Files below the first size are packed, into files of about the second.
+SMALL_FILE, PACKED_FILE = 64 << 20, 128 << 20
 
 
-@dataclass(frozen=True)
 class BatchTable:
-    """Batches of rows of one ``schema`` under ``root/batch=<id>/attempt=<unique name>``."""
-
-    root: str
-    schema: T.StructType
-
-    def folder_of(self, spark: SparkSession, batch: str | int) -> str | None:
-        """The complete folder of ``batch``, or None if it was never finished."""
-        attempts = (f"{self.root}/batch={batch}/{name}" for name in list_names(spark, f"{self.root}/batch={batch}"))
-        return next((a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")), None)
-
-    def finished(self, spark: SparkSession) -> dict[str, str]:
-        """The complete batches and their folders."""
-        ids = [name.removeprefix("batch=") for name in list_names(spark, self.root) if name.startswith("batch=")]
-        return {b: folder for b in ids if (folder := self.folder_of(spark, b))}
-
-    def append(self, batch: str | int, df: DataFrame, by: Sequence[str] = ()) -> None:
-        """Write ``df`` as ``batch``, in folders by the columns ``by``."""
-        df.select(*self.schema.names).write.partitionBy(*by).parquet(f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}")
-
-    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
-        """All rows of the complete batches, or of the given folders, with the ``batch`` of each."""
-        folders = list(self.finished(spark).values()) if folders is None else list(folders)
-        named = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
-        if not folders:
-            return spark.createDataFrame([], named).drop("attempt")
-        return spark.read.schema(named).option("basePath", self.root).parquet(*folders).select(*self.schema.names, "batch")
+    """Batches of rows of one ``schema`` in files under ``root/data``, listed in ``root/log``.
+
+    ``pack_at`` small files are packed without being asked.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, pack_at: int = 100):
+        self.root, self.schema, self.pack_at = root, schema, pack_at
+        self._files: dict[str, dict] = {}
+        self._batches: set[str] = set()
+        self._entry = 0
+        self._written: set[str] = set()
+        self._lock = RLock()
+
+    def _refresh(self, spark: SparkSession) -> None:
+        """Take in the log entries that came since the last look, from the latest full list on."""
+        new = [n for n in list_names(spark, f"{self.root}/log") if n[0] != "." and int(n.split(".")[0]) > self._entry]
+        entries = []
+        for name in reversed(new):
+            try:
+                entries.append(json.loads(read_file(spark, f"{self.root}/log/{name}")))
+            except json.JSONDecodeError:  # its writer was stopped, so it never counted
+                continue
+            if entries[-1].get("all"):
+                break
+        for entry in reversed(entries):
+            if entry.get("all"):
+                self._files, self._batches = {}, set()
+            self._batches |= set(entry["batches"])
+            self._files |= entry["files"]
+        if new:
+            self._entry = int(new[-1].split(".")[0])
+
+    def _commit(self, spark: SparkSession, files: dict[str, dict], batch: str | None = None, instead_of: Sequence[str] = ()) -> bool:
+        """Add ``files`` to the table in one step; False if it holds ``batch`` already."""
+        with self._lock:
+            while True:
+                self._refresh(spark)
+                if batch in self._batches or any(f not in self._files for f in instead_of):
+                    return False
+                entry = {"batches": [batch], "files": files}
+                if instead_of:
+                    kept = {name: about for name, about in self._files.items() if name not in instead_of}
+                    entry = {"all": True, "batches": sorted(self._batches), "files": kept | files}
+                # Only one writer can take the next number, so none overlooks another's entry.
+                if create_file(spark, f"{self.root}/log/{self._entry + 1:012d}.json", json.dumps(entry)):
+                    self._refresh(spark)
+                    return True
+
+    def _write(self, df: DataFrame) -> dict[str, int]:
+        folder = f"data/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        sizes = list_sizes(df.sparkSession, f"{self.root}/{folder}")
+        found = {f"{folder}/{name}": size for name, size in sizes.items() if name[0] not in "_."}
+        self._written |= set(found)
+        return found
+
+    def finished(self, spark: SparkSession) -> set[str]:
+        """The batches that the table holds."""
+        with self._lock:
+            self._refresh(spark)
+            return set(self._batches)
+
+    def holds(self, spark: SparkSession, batch: str | int) -> bool:
+        return str(batch) in self.finished(spark)
+
+    def append(self, batch: str | int, df: DataFrame) -> None:
+        """Add the rows of ``df`` as ``batch``; nothing changes if the table holds that batch already."""
+        spark = df.sparkSession
+        if self.holds(spark, batch):
+            return
+        named = df.select(*self.schema.names, F.lit(str(batch)).alias("batch"))
+        self._commit(spark, {name: {"bytes": size, "batch": str(batch)} for name, size in self._write(named).items()}, str(batch))
+        if sum(about["bytes"] < SMALL_FILE for about in self._files.values()) >= self.pack_at:
+            self.pack(spark)
+
+    def pack(self, spark: SparkSession) -> None:
+        """Rewrite small files as larger ones until at most one is left, and delete those that this object wrote.
+
+        Replaced files of earlier runs are no longer read but stay in storage.
+        """
+        with self._lock:
+            while True:
+                self._refresh(spark)
+                small = {name: about["bytes"] for name, about in self._files.items() if about["bytes"] < SMALL_FILE}
+                if len(small) < 2:
+                    return
+                parts = min(max(1, sum(small.values()) // PACKED_FILE), len(small) - 1)
+                files = self._write(self._open(spark, list(small)).repartition(parts))
+                if not self._commit(spark, {name: {"bytes": size} for name, size in files.items()}, instead_of=list(small)):
+                    return  # another writer packed them
+                for name in self._written & set(small):
+                    delete_file(spark, f"{self.root}/{name}")
+                self._written -= set(small)
+
+    def _open(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
+        named = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
+        if not files:
+            return spark.createDataFrame([], named)
+        return spark.read.schema(named).parquet(*(f"{self.root}/{name}" for name in sorted(files)))
+
+    def read(self, spark: SparkSession, batch: str | int | None = None) -> DataFrame:
+        """All rows, or those of one batch, with the ``batch`` of each."""
+        with self._lock:
+            self._refresh(spark)
+            if batch is None:
+                return self._open(spark, list(self._files))
+            own = [name for name, about in self._files.items() if about.get("batch", str(batch)) == str(batch)]
+            return self._open(spark, own).where(F.col("batch") == str(batch))
 
 
 def append_batches(

@@ -78,10 +78,9 @@ def write_split(
         "outcome", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINE))
     )
     extra = [c for c in valid_cols if c not in original_cols]
-    out.select(*original_cols, *extra, "reason", "outcome").write.partitionBy("outcome").parquet(
-        path
-    )
-    stored = spark.read.parquet(path)
+    rows = out.select(*original_cols, *extra, "reason", "outcome")
+    rows.write.partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)  # an empty table leaves no file to take it from
     valid = stored.filter(F.col("outcome") == VALID).select(*valid_cols)
     quarantine = stored.filter(F.col("outcome") == QUARANTINE).select(*original_cols, "reason")
     return Split(valid, quarantine, path)

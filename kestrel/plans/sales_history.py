@@ -12,6 +12,7 @@ from kestrel.operators.merge import BatchTable, append_batches
 from kestrel.operators.validation import classify_sales, write_split
 from kestrel.operators.versions import latest_by_key, latest_sales
 from kestrel.operators.windows import null_safe_join
+from kestrel.plans.ingest import SALES_SCHEMA
 from kestrel.plans.sales import LATEST_SQL, VALID_DAY_SQL, sales
 from kestrel.session import scratch_path, write_once
 
@@ -34,6 +35,22 @@ def merge_sales_batches(
     return write_once(latest_sales(rows), "sales-current")
 
 
+def keep_sales_table(spark: SparkSession, batches: Sequence[str], rows_of: Callable[[str], DataFrame], root: str, pack_every: int = 12) -> DataFrame:
+    """Append each batch of sale lines to the table under ``root`` and keep its files large; returns the table.
+
+    Small files are packed after every ``pack_every`` batches and at the end. A
+    run that stopped at any point goes on where it was when it is called again.
+    """
+    table = BatchTable(root, SALES_SCHEMA)
+    for i, batch in enumerate(batches, 1):
+        if not table.holds(spark, batch):
+            table.append(batch, rows_of(batch))
+        if i % pack_every == 0:
+            table.pack(spark)
+    table.pack(spark)
+    return table.read(spark).drop("batch")
+
+
 def load_report(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sort raw sale lines into a mart, a quarantine and what needs no keeping, and account for all of them.
 
@@ -110,9 +127,9 @@ WHERE nth = 1
 
 # Layouts of sale days that are read when lines are won back, each with the text it must match in full.
 KNOWN_LAYOUTS = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
-    "dd.MM.yyyy": r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z",
+    "dd.MM.yyyy": r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z",
 }
 
 

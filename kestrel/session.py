@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -80,12 +81,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under folder ``path``; empty if it is absent."""
+def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names and bytes of the entries directly under folder ``path``; empty if it is absent."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+        return {}
+    return {str(s.getPath().getName()): int(s.getLen()) for s in fs.listStatus(p)}
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under folder ``path``, in order; empty if it is absent."""
+    return sorted(list_sizes(spark, path))
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write ``text`` to a new file; False if the file exists already."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:  # another writer was faster
+        if fs.exists(p):
+            return False
+        raise
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+    return True
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Delete one file that this run has written."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, False)
 
 
 def data_file_count(spark: SparkSession, path: str) -> int:

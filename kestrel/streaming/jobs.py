@@ -5,9 +5,9 @@ bounded number per micro-batch), keeps its progress in a checkpoint folder
 and writes results so that a restart from that folder neither loses nor
 repeats rows:
 
-- every micro-batch adds one folder, named by its id, to a ``BatchTable``. It
-  counts once it is complete, so a batch replayed after a crash is neither
-  lost nor added twice, and a batch costs the same however large the table is;
+- every micro-batch is added to a ``BatchTable`` under its id. It counts once it
+  is complete, so a batch replayed after a crash is neither lost nor added
+  twice, and a batch costs the same however large the table is;
 - deduplication compares new events with stored ones of the same arrival days;
 - upserts and running totals take the latest version per key on reading.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.dates import in_calendar
 from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.merge import BatchTable
 from kestrel.operators.versions import latest_sales
@@ -122,15 +123,17 @@ def dedup_events(
     def add_new(batch: DataFrame, batch_id: int) -> None:
         done = table.finished(spark)
         if str(batch_id) not in done:
-            fresh = batch.select(*columns).distinct().withColumn("arrival_day", F.to_date("received_at"))
+            # The UTC day, so that a restart in another time zone compares the same days.
+            day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+            fresh = batch.select(*columns).distinct().withColumn("arrival_day", day)
             if done:
                 days = [r[0] for r in fresh.select("arrival_day").distinct().collect()]
-                before = table.read(spark, done.values()).where(F.col("arrival_day").isin(days)).alias("b")
+                before = table.read(spark).where(F.col("arrival_day").isin(days)).alias("b")
                 same = [F.col(f"f.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*columns, "arrival_day"]]
                 fresh = fresh.alias("f").join(before, same, "left_anti")
-            table.append(batch_id, fresh, by=["arrival_day"])
+            table.append(batch_id, fresh)
         if then is not None:
-            then(table.read(spark, [table.folder_of(spark, batch_id)]).select(*columns), batch_id)
+            then(table.read(spark, batch_id).select(*columns), batch_id)
 
     _run(_read_stream(spark, landing, EVENT_SCHEMA, files_per_batch), add_new, checkpoint)
     return table.read(spark).select(*columns)
@@ -151,16 +154,22 @@ def site_activity_stream(
     """Count distinct events per site of ``machines`` (machine_id, site) and hour of the event, late ones included.
 
     Each batch adds the counts of its new events; a site and hour has the sum
-    of them. Events without a numeric time or of unknown machines are left out.
+    of them. Events without a numeric time or of unknown machines are left out, and
+    those with a time beyond the calendar go to ``target_root/quarantine``.
     """
     schema = T.StructType.fromDDL("site string, hour_start timestamp, events bigint")
     counts = BatchTable(f"{target_root}/counts", schema)
+    odd = BatchTable(f"{target_root}/quarantine", T.StructType([*EVENT_SCHEMA.fields, T.StructField("reason", T.StringType())]))
 
     def count(events: DataFrame, batch_id: int) -> None:
-        if counts.folder_of(spark, batch_id):
+        if counts.holds(spark, batch_id):
             return
-        hour = F.floor(parse_decimal("event_time") / 3600)
-        known = events.withColumn("hour", hour).where("hour is not null").join(machines, "machine_id")
+        seconds = parse_decimal("event_time")
+        outside = events.where(~in_calendar(seconds, LOG_ORIGIN_SECONDS))
+        if not outside.isEmpty():
+            odd.append(batch_id, outside.withColumn("reason", F.lit("event_time lies outside the years 1 to 9999")))
+        hour = F.floor(seconds / 3600)
+        known = events.where(in_calendar(seconds, LOG_ORIGIN_SECONDS)).withColumn("hour", hour).join(machines, "machine_id")
         per_hour = known.groupBy("site", "hour").agg(F.count("*").alias("events"))
         counts.append(batch_id, per_hour.withColumn("hour_start", F.timestamp_seconds(F.col("hour") * 3600 + LOG_ORIGIN_SECONDS)))
 
@@ -179,7 +188,7 @@ def upsert_latest_sales(
     table = BatchTable(target_root, SALES_SCHEMA)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if not table.folder_of(spark, batch_id):
+        if not table.holds(spark, batch_id):
             table.append(batch_id, latest_sales(batch.select(*SALES_SCHEMA.names)))
 
     _run(_read_stream(spark, landing, SALES_SCHEMA, files_per_batch), add, checkpoint)
@@ -241,7 +250,7 @@ def process_time_stream(
     per_process = usable.groupBy("machine_id", "process_id").agg(F.collect_list("event_seconds").alias("times"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if not table.folder_of(spark, batch_id):
+        if not table.holds(spark, batch_id):
             found = batch.withColumn("stats", sorted_pair_stats(F.array_sort("times")))
             table.append(batch_id, found.select("machine_id", "process_id", F.col("stats.s").alias("pair_sum"), F.col("stats.p").alias("pairs")))
 

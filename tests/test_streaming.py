@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.durations import avg_process_time
+from kestrel.operators.merge import BatchTable
 from kestrel.operators.versions import latest_sales
 from kestrel.plans.sales_history import merge_sales_batches
-from kestrel.session import list_names
 from kestrel.streaming import jobs
 
 
@@ -107,9 +107,11 @@ def test_merge_stops_and_resumes_without_repeats(spark, odd_dir):
 
     initial = s.filter(F.col("loaded_at") < cutoff)
     merge_sales_batches(spark, initial, months, rows_of, f"{root}/state", stop_after=7)
-    assert len(list_names(spark, f"{root}/state")) == 8  # the initial table and seven months
+    assert BatchTable(f"{root}/state", s.schema).finished(spark) == {"initial", *months[:7]}
     got = merge_sales_batches(spark, initial, months, rows_of, f"{root}/state")
-    assert all(len(list_names(spark, f"{root}/state/batch={m}")) == 1 for m in months)
+    stored = BatchTable(f"{root}/state", s.schema).read(spark).groupBy("batch").count()
+    want = later.groupBy(F.col("load_month").alias("batch")).count()
+    assert stored.where("batch != 'initial'").exceptAll(want).isEmpty() and stored.count() == len(months) + 1
     assert_rows_match(rows_of_table(got), rows_of_table(latest_sales(s)))
 
 
