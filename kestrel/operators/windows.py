@@ -39,6 +39,7 @@ CNT = "__k_cnt"
 OFFSET = "__k_offset"
 SUM = "__k_sum"
 NUM = "__k_num"
+TOTAL = "__k_total"
 SIZE = "__k_size"
 GRN = "__k_grn"
 VAL = "__k_val"
@@ -196,10 +197,17 @@ def _segmented_windows(
 def _span_offsets(local: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For groups continued from earlier segments, the rows already seen there.
 
-    Returns ``(SEG, *keys, OFFSET)`` only where OFFSET > 0. Segments are
-    contiguous ranges of the sort order, so such a group is the first group
-    of its segment, and the result has at most one row per segment. Only
-    the first and last group of each segment are looked at.
+    Returns ``(SEG, *keys, OFFSET)`` only where OFFSET > 0. Such a group is the first of its segment,
+    so the result has at most one row per segment.
+    """
+    return _spans(local, keys).filter(F.col(OFFSET) > 0).select(SEG, *keys, OFFSET)
+
+
+def _spans(local: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The segments of each group that lies in several, with SIZE, the rows before (OFFSET) and the group's TOTAL.
+
+    Segments are contiguous ranges of the sort order, so only the first and last
+    group of each segment can lie in others, and the result has at most two rows per segment.
     """
     firsts = local.filter(F.col(LOCAL) == 1).select(SEG, *keys, SIZE)
     kstruct = F.struct(*[F.col(k) for k in keys])
@@ -213,8 +221,9 @@ def _span_offsets(local: DataFrame, keys: Sequence[str]) -> DataFrame:
     before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     return (
         edge_sizes.withColumn(OFFSET, F.coalesce(F.sum(SIZE).over(before), F.lit(0)))
-        .filter(F.col(OFFSET) > 0)
-        .select(SEG, *keys, OFFSET)
+        .withColumn(TOTAL, F.sum(SIZE).over(Window.partitionBy(*keys)))
+        .filter(F.col(TOTAL) > F.col(SIZE))
+        .select(SEG, *keys, SIZE, OFFSET, TOTAL)
     )
 
 
@@ -298,18 +307,16 @@ def rolling_mean(
 ) -> DataFrame:
     """Mean of the non-NULL ``value`` over a ROWS frame within each group.
 
-    ``frame = (start, end)`` has the meaning of ``rowsBetween(start, end)``
-    with ``end <= 0``. A frame with ``start > end`` is empty and gives NULL
+    ``frame = (start, end)`` has the meaning of ``rowsBetween(start, end)``.
+    A frame with ``start > end`` is empty and gives NULL
     on every row, as Spark does. Each range segment computes the frame
-    locally. The first ``-start`` rows of a group that continues from an
-    earlier segment add the sums of that group's last rows there. Both of
+    locally. Rows near the edge of a segment whose group goes on in other
+    segments add what their frame holds there. Both of
     those tables are bounded by the partition count.
     """
     start, end = frame
     if start > end:
         return df.withColumn(name, F.lit(None).cast("double"))
-    if end > 0:
-        raise ValueError("frames reaching following rows are not supported")
     parts = parts or shuffle_parts(df.sparkSession)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     orders = _as_orders(order_by)
@@ -330,34 +337,16 @@ def rolling_mean(
         "rolling-mean",
         frame=(start, end),
     )
-    offsets = _span_offsets(local, keys)
-    reach = -start
-    span_keys = offsets.select(*keys).distinct()
-    tails = null_safe_join(
-        null_safe_join(
-            local.filter(F.col(SIZE) - F.col(LOCAL) < reach).select(SEG, *keys, LOCAL, VAL),
-            F.broadcast(span_keys),
-            list(keys),
-            "left_semi",
-        ),
-        F.broadcast(offsets),
-        [SEG, *keys],
-        "left",
-    ).select(
-        *[F.col(k).alias(f"__t_{k}") for k in keys],
-        (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).alias(GRN),
-        F.col(VAL).alias("__t_val"),
-    )
-    heads = null_safe_join(
-        local.filter(F.col(LOCAL) <= reach).select(SEG, *keys, LOCAL),
-        F.broadcast(offsets),
-        [SEG, *keys],
-        "inner",
-    )
-    # Each head names the rows it lacks, so a group with many segments is joined row by row.
+    # A frame reaches other segments only from, and only to, this many rows at an edge.
+    reach = max(abs(start), abs(end))
+    edge = local.filter((F.col(LOCAL) <= reach) | (F.col(SIZE) - F.col(LOCAL) < reach)).select(SEG, *keys, LOCAL, VAL)
+    near = null_safe_join(edge, F.broadcast(_spans(local, keys)), [SEG, *keys], "inner")
     row = F.col(LOCAL) + F.col(OFFSET)
-    first, last = F.greatest(row + start, F.lit(1)), F.least(row + end, F.col(OFFSET))
-    heads = heads.where(first <= last).withColumn("__h_grn", F.explode(F.sequence(first, last)))
+    tails = near.select(*[F.col(k).alias(f"__t_{k}") for k in keys], row.alias(GRN), F.col(VAL).alias("__t_val"))
+    # Each head names the rows it lacks, so a group with many segments is joined row by row.
+    first, last = F.greatest(row + start, F.lit(1)), F.least(row + end, F.col(TOTAL))
+    elsewhere = F.filter(F.sequence(first, last), lambda i: (i <= F.col(OFFSET)) | (i > F.col(OFFSET) + F.col(SIZE)))
+    heads = near.where(first <= last).withColumn("__h_grn", F.explode(elsewhere))
     cond = tails[GRN] == heads["__h_grn"]
     for k in keys:
         cond = cond & heads[k].eqNullSafe(tails[f"__t_{k}"])

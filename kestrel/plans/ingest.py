@@ -36,6 +36,23 @@ SALES_SCHEMA = T.StructType(
 )
 
 
+# Declared schema of the document export, all fields nullable.
+DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("n_chars", T.LongType()),
+    ]
+)
+
+
+def ingest_documents(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Comma CSV of texts with line breaks, one large file read by many tasks, stored as Parquet."""
+    return csv_to_parquet(spark, csv_path, out_path, DOCUMENT_SCHEMA, ",")
+
+
 def ingest_cities(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
     """Semicolon CSV with a header, read under the declared city schema, stored as Parquet."""
     return csv_to_parquet(spark, csv_path, out_path, CITY_SCHEMA, ";")

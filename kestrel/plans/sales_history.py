@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import trim_space
 from kestrel.operators.merge import BatchTable, append_batches
-from kestrel.operators.validation import classify_sales, write_split
+from kestrel.operators.validation import classify_sales, valid_sales, write_split
 from kestrel.operators.versions import latest_by_key, latest_sales
-from kestrel.operators.windows import null_safe_join
+from kestrel.operators.windows import null_safe_join, rolling_mean
 from kestrel.plans.ingest import SALES_SCHEMA
 from kestrel.plans.sales import LATEST_SQL, VALID_DAY_SQL, sales
 from kestrel.session import scratch_path, write_once
+from kestrel.sources.files import sorted_parts
 
 
 def merge_sales_batches(
@@ -186,3 +187,62 @@ u AS (SELECT product_id, price AS usual_price FROM (
 SELECT id, product_id, price, usual_price, CAST(price AS DOUBLE) / CAST(usual_price AS DOUBLE) AS factor
 FROM p JOIN u USING (product_id) WHERE CAST(price AS DOUBLE) / CAST(usual_price AS DOUBLE) >= {SLIP_FACTOR}
 """
+
+
+EXPORT_PARTS = 32
+
+
+def export_sorted_sales(lines: DataFrame, path: str, parts: int = EXPORT_PARTS) -> DataFrame:
+    """Store ``lines`` sorted by product and id in equal parts under ``path``, and an index of the parts beside them.
+
+    The index tells which products and ids each part holds, so a reader of few
+    products opens few parts. Returns the index.
+    """
+    stored = sorted_parts(lines, ["product_id", "id"], parts, f"{path}/parts")
+    place = F.struct("product_id", "id")
+    index = stored.groupBy("part").agg(F.count("*").alias("lines"), F.min(place).alias("first"), F.max(place).alias("last"))
+    named = [F.col(f"{edge}.{c}").alias(f"{edge}_{c}") for edge in ("first", "last") for c in ("product_id", "id")]
+    index.select("part", "lines", *named).write.parquet(f"{path}/index")
+    return lines.sparkSession.read.parquet(f"{path}/index")
+
+
+def sorted_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all sale lines in sorted parts; returns the index of the parts."""
+    return export_sorted_sales(sales(spark, data_dir), scratch_path(spark, "sales-sorted"))
+
+
+SORTED_SALES_EXPORT_SQL = f"""
+WITH o AS (SELECT product_id, id, row_number() OVER (ORDER BY product_id, id) - 1 AS i, count(*) OVER () AS n FROM product_sales)
+SELECT CAST({EXPORT_PARTS} * i // n AS INTEGER) AS part, count(*) AS lines,
+       arg_min(product_id, i) AS first_product_id, arg_min(id, i) AS first_id,
+       arg_max(product_id, i) AS last_product_id, arg_max(id, i) AS last_id
+FROM o GROUP BY 1
+"""
+
+# Sale lines before and from each line on whose prices are compared.
+LEVEL_LINES = 10
+
+
+def price_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line the mean price of the up to ten lines of its product before it and of the ten from it on.
+
+    Lines are the current, date-valid ones with a price above 0, without price slips, by day of sale, then id.
+    """
+    current = valid_sales(latest_sales(sales(spark, data_dir))).where("price > 0 and not isnan(price)")
+    slips = price_slips(spark, data_dir).select("id")
+    lines = write_once(current.join(slips, "id", "left_anti").select("id", "product_id", "sale_date", "price"), "sales-levels")
+    order = [F.col("sale_date").asc(), F.col("id").asc()]
+    before = rolling_mean(lines, ["product_id"], order, "price", "mean_before", frame=(-LEVEL_LINES, -1))
+    both = rolling_mean(before, ["product_id"], order, "price", "mean_from", frame=(0, LEVEL_LINES - 1))
+    change = F.col("mean_from") / F.col("mean_before")
+    return both.select("id", "product_id", "sale_date", "mean_before", "mean_from", change.alias("change"))
+
+
+PRICE_LEVEL_CHANGES_SQL = f"""
+WITH c AS (SELECT id, product_id, {VALID_DAY_SQL} AS valid, sales_date, price FROM ({LATEST_SQL}) WHERE price > 0 AND NOT isnan(price)),
+l AS (SELECT id, product_id, CAST(sales_date AS DATE) AS sale_date, CAST(price AS DOUBLE) AS price FROM c
+      WHERE valid AND id NOT IN (SELECT id FROM ({PRICE_SLIPS_SQL}))),
+m AS (SELECT *, avg(price) OVER (PARTITION BY product_id ORDER BY sale_date, id ROWS BETWEEN {LEVEL_LINES} PRECEDING AND 1 PRECEDING) AS mean_before,
+             avg(price) OVER (PARTITION BY product_id ORDER BY sale_date, id ROWS BETWEEN CURRENT ROW AND {LEVEL_LINES - 1} FOLLOWING) AS mean_from FROM l)
+SELECT id, product_id, sale_date, mean_before, mean_from, mean_from / mean_before AS change FROM m
+"""

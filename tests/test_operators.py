@@ -124,7 +124,7 @@ def test_group_row_number_matches_window(spark, parts, hot_rows):
 
 @pytest.mark.parametrize("hot_rows", [0, 50])
 @pytest.mark.parametrize("parts", [1, 4, 16])
-@pytest.mark.parametrize("frame", [(-2, 0), (-1, 0), (-5, -1), (0, 0)])
+@pytest.mark.parametrize("frame", [(-2, 0), (-1, 0), (-5, -1), (0, 0), (-1, 2), (1, 3), (0, 40)])
 def test_rolling_mean_matches_window(spark, parts, frame, hot_rows):
     df = skewed(spark)
     order = [F.col("o").asc(), F.col("v").asc_nulls_first()]

@@ -12,9 +12,12 @@ CASES = {
     "load_sales_mart": (sales_history.load_sales_mart, sales_history.LOAD_SALES_MART_SQL),
     "product_sales_history": (sales_history.product_sales_history, sales_history.PRODUCT_SALES_HISTORY_SQL),
     "recover_quarantined_sales": (sales_history.recover_quarantined_sales, sales_history.RECOVER_QUARANTINED_SALES_SQL),
+    "price_level_changes": (sales_history.price_level_changes, sales_history.PRICE_LEVEL_CHANGES_SQL),
+    "sorted_sales_export": (sales_history.sorted_sales_export, sales_history.SORTED_SALES_EXPORT_SQL),
     "price_slips": (sales_history.price_slips, sales_history.PRICE_SLIPS_SQL),
     "process_run_report": (machine_runs.process_run_report, machine_runs.PROCESS_RUN_REPORT_SQL),
     "machine_busy_time_per_day": (machine_runs.machine_busy_time_per_day, machine_runs.MACHINE_BUSY_TIME_PER_DAY_SQL),
+    "event_pairs": (machine_runs.event_pairs, machine_runs.EVENT_PAIRS_SQL),
     "late_event_share_per_day": (machines.late_event_share_per_day, machines.LATE_EVENT_SHARE_PER_DAY_SQL),
     "field_differences": (ingest.delimited_field_differences, ingest.FIELD_DIFFERENCES_SQL),
     "top_cities_per_country": (cities.top_cities_per_country, cities.TOP_CITIES_PER_COUNTRY_SQL),

@@ -7,11 +7,18 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.durations import pair_duration_quantiles
+from kestrel.operators.merge import BatchTable
+from kestrel.operators.validation import split_machine_events, split_sales
+from kestrel.plans.machine_runs import machine_busy_time_per_day
 from kestrel.plans.machines import approx_process_time_quantiles_per_site
 from kestrel.plans.sales import top_products_by_revenue_per_category
-from kestrel.sources.files import partitioned_write, read_csv, read_partition, write_csv
+from kestrel.sources.files import partitioned_write, read_csv, read_partition, sorted_parts, write_csv
+from kestrel.sources.quoted_csv import read_quoted_csv
+from kestrel.streaming.jobs import site_activity_stream
 
 
 def test_pair_quantiles_settle_on_decimal_fractions(spark):
@@ -51,7 +58,7 @@ def test_revenues_within_rounding_rank_by_product(spark, tmp_path):
 
 
 def test_csv_keeps_quotes_backslashes_and_line_breaks(spark, tmp_path):
-    rows = [('a"b', 1), ("ends with \\", 2), ("two\nlines", 3), ("", 4), (None, 5), (" x;y ", 6), ('""', 7)]
+    rows = [('a"b', 1), ("ends with \\", 2), ("two\nlines", 3), ("", 4), (None, 5), (" x;y ", 6), ('""', 7), ("\\N", 8), ("a\rb\r\nc", 9), ("\r", 10), (" ", 11)]
     table = spark.createDataFrame(rows, "name string, n int")
     write_csv(table, f"{tmp_path}/csv")
     got = read_csv(spark, f"{tmp_path}/csv", schema=table.schema).orderBy("n").collect()
@@ -62,3 +69,51 @@ def test_absent_partition_is_empty(spark, tmp_path):
     table = spark.createDataFrame([("start", 1)], "kind string, n int")
     partitioned_write(table, f"{tmp_path}/parts", ["kind"])
     assert read_partition(spark, f"{tmp_path}/parts", "kind", "end", table).collect() == []
+
+
+@pytest.mark.parametrize("range_bytes", [97, 5000, 1 << 20])
+def test_one_quoted_file_is_read_by_many_tasks(spark, tmp_path, range_bytes):
+    rng = random.Random(4)
+    pieces = ['"', ",", "\n", "\r\n", "\r", "a", "\\", "\\N", "é", " ", '",\n"']
+    texts = [None, "", *("".join(rng.choices(pieces, k=rng.choice([1, 3, 200]))) for _ in range(400))]
+    quoted = ["" if t is None else '"' + t.replace('"', '""') + '"' for t in texts]
+    path = tmp_path / "one.csv"
+    path.write_text("n,text\r\n" + "".join(f"{i},{t}\r\n" for i, t in enumerate(quoted)), newline="")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("text", T.StringType())])
+    for ending in ("", "900,last"):  # also without a line break at the end
+        with path.open("a") as out:
+            out.write(ending)
+        got = read_quoted_csv(spark, str(path), schema, range_bytes=range_bytes)
+        assert sorted(map(tuple, got.collect())) == list(enumerate(texts)) + [(900, "last")] * bool(ending)
+    assert got.rdd.getNumPartitions() == -(-path.stat().st_size // range_bytes)
+
+
+def test_parts_are_equal_sorted_and_whole(spark, tmp_path):
+    rows = [(7 if i % 3 else i, i % 50, f"v{i}") for i in range(1000)] + [(7, 1, None)] * 5
+    table = spark.createDataFrame(rows, "product int, id int, v string")
+    got = sorted_parts(table.repartition(4), ["product", "id"], 8, f"{tmp_path}/parts")
+    assert sorted(map(str, got.drop("part").collect())) == sorted(map(str, table.collect()))
+    edges = [tuple(r) for r in got.groupBy("part").agg(F.count("*"), F.min(F.struct("product", "id")), F.max(F.struct("product", "id"))).orderBy("part").collect()]
+    assert [e[0] for e in edges] == list(range(8)) and {e[1] for e in edges} <= {125, 126}
+    assert all(a[3] <= b[2] for a, b in zip(edges, edges[1:]))
+    assert sorted_parts(table.limit(0), ["product", "id"], 8, f"{tmp_path}/none").count() == 0
+
+
+def test_odd_times_cost_their_own_row_at_most(spark, tmp_path):
+    # Times made up for the test: a control character, a line separator, a year beyond the calendar and a 20-digit number.
+    times = ["0", "12.5\x85", "12.5\u2028", "99999999999999", "12345678901234567890", "10", "3"]
+    events = spark.createDataFrame([(1, 1, "start", t) for t in times], "machine_id long, process_id long, activity_type string, event_time string")
+    events = events.withColumn("received_at", F.lit("2026-03-02").cast("timestamp"))
+    events.write.parquet(f"{tmp_path}/machine_events.parquet")
+    assert [r["n"] for r in events.select(parse_decimal("event_time").alias("n")).collect()] == [0, None, None, 99999999999999, 12345678901234567890.0, 10, 3]
+    assert [tuple(r)[2] for r in machine_busy_time_per_day(spark, str(tmp_path)).collect()] == [10.0]
+    machines = spark.createDataFrame([(1, "A")], "machine_id long, site string")
+    got = site_activity_stream(spark, f"{tmp_path}/machine_events.parquet", machines, f"{tmp_path}/out", f"{tmp_path}/progress").collect()
+    assert [r["events"] for r in got] == [3]
+    assert BatchTable(f"{tmp_path}/out/quarantine", events.schema).read(spark).count() == 2
+
+
+def test_splits_without_rows(spark, odd_dir, tmp_path):
+    sales, events = (spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0) for name in ("product_sales", "machine_events"))
+    for split in (split_sales(spark, sales, f"{tmp_path}/sales"), split_machine_events(spark, events, f"{tmp_path}/events")):
+        assert split.valid.count() == split.quarantine.count() == 0
