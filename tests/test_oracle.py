@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_matches_sql
 
-from kestrel.plans import cities, ingest, machine_runs, machines, points, sales, sales_history
+from kestrel.plans import cities, ingest, machine_runs, machines, points, profiles, sales, sales_history
 
 # (job, its SQL, relative tolerance, absolute tolerance)
 CASES = {
@@ -14,6 +14,7 @@ CASES = {
     "recover_quarantined_sales": (sales_history.recover_quarantined_sales, sales_history.RECOVER_QUARANTINED_SALES_SQL),
     "price_level_changes": (sales_history.price_level_changes, sales_history.PRICE_LEVEL_CHANGES_SQL),
     "sorted_sales_export": (sales_history.sorted_sales_export, sales_history.SORTED_SALES_EXPORT_SQL),
+    "profile_tables": (profiles.profile_tables, profiles.PROFILE_TABLES_SQL),
     "price_slips": (sales_history.price_slips, sales_history.PRICE_SLIPS_SQL),
     "process_run_report": (machine_runs.process_run_report, machine_runs.PROCESS_RUN_REPORT_SQL),
     "machine_busy_time_per_day": (machine_runs.machine_busy_time_per_day, machine_runs.MACHINE_BUSY_TIME_PER_DAY_SQL),

@@ -15,6 +15,7 @@ from kestrel.operators.merge import BatchTable
 from kestrel.operators.validation import split_machine_events, split_sales
 from kestrel.plans.machine_runs import machine_busy_time_per_day
 from kestrel.plans.machines import approx_process_time_quantiles_per_site
+from kestrel.plans.profiles import profile_column
 from kestrel.plans.sales import top_products_by_revenue_per_category
 from kestrel.sources.files import partitioned_write, read_csv, read_partition, sorted_parts, write_csv
 from kestrel.sources.quoted_csv import read_quoted_csv
@@ -117,3 +118,9 @@ def test_splits_without_rows(spark, odd_dir, tmp_path):
     sales, events = (spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0) for name in ("product_sales", "machine_events"))
     for split in (split_sales(spark, sales, f"{tmp_path}/sales"), split_machine_events(spark, events, f"{tmp_path}/events")):
         assert split.valid.count() == split.quarantine.count() == 0
+
+
+def test_profile_of_odd_and_absent_values(spark):
+    table = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (float("nan"),), (float("nan"),), (None,)], "v double")
+    assert tuple(profile_column(table, "v").first()) == (6, 1, 2, 3)
+    assert tuple(profile_column(table.limit(0), "v").first()) == (0, 0, 0, 0)
