@@ -5,6 +5,10 @@ file's first record states, and as many bytes as the line declares. The
 conversion reads the archives twice: once for the digests of all payloads, once
 to write. Between equal payloads only a few numbers per record move, never the
 payloads. Archives may be plain or compressed record by record.
+
+Old archives are often cut short or damaged. A damaged record is listed with the
+reason and not converted. Reading goes on after it where the next record can be
+found, and otherwise with the next archive.
 """
 
 from __future__ import annotations
@@ -33,9 +37,18 @@ _READ = 1 << 20
 
 class ArcRecord(NamedTuple):
     offset: int
-    version: int
+    version: int | None
     header: dict[str, str]
     content: bytes
+    damage: str | None = None
+
+
+class UnreadableRecord(ValueError):
+    """A record that hides where the next one starts."""
+
+    def __init__(self, offset: int, reason: str):
+        super().__init__(f"{reason} (record at {offset})")
+        self.offset, self.reason = offset, reason
 
 
 def sha1(data: bytes) -> str:
@@ -59,8 +72,11 @@ def gzip_members(source, offset: int = 0) -> Iterator[tuple[int, bytes]]:
         unpack, out, taken = zlib.decompressobj(31), [], 0
         while not unpack.eof:
             if not data:
-                raise ValueError(f"the file ends within the record at {offset}")
-            out.append(unpack.decompress(data))
+                raise UnreadableRecord(offset, "the file ends within the record")
+            try:
+                out.append(unpack.decompress(data))
+            except zlib.error:
+                raise UnreadableRecord(offset, "the record cannot be decompressed") from None
             taken += len(data)
             data = unpack.unused_data if unpack.eof else source.read(_READ)
         yield offset, b"".join(out)
@@ -79,25 +95,43 @@ def _plain_records(source, offset: int, version: int) -> Iterator[tuple[int, byt
                 return
             line = b"" if not line and byte in b"\r\n" else line + byte
             offset += not line
-        content = source.read(int(line.rsplit(b" ", 1)[1]))
-        yield offset, line + content
+        length = line.rpartition(b" ")[2].strip()
+        if not length.isdigit():
+            raise UnreadableRecord(offset, "the header line has no length")
+        yield offset, line + source.read(int(length))
         offset = source.tell()
 
 
 def arc_records(source, offset: int = 0, version: int | None = None) -> Iterator[ArcRecord]:
-    """The records of an ARC file from ``offset`` on; its first record states the version unless it is given."""
+    """The records of an ARC file from ``offset`` on; its first record states the version unless it is given.
+
+    A damaged record has no header and no content, but the reason in ``damage``.
+    """
     source.seek(0)
     packed = source.read(2) == b"\x1f\x8b"
-    for at, data in gzip_members(source, offset) if packed else _plain_records(source, offset, version or 1):
-        data = data.lstrip(b"\r\n")
-        line, _, rest = data.partition(b"\n")
-        if not line:
-            continue
-        if version is None:
-            # The header of the file's own record has version 1 fields in old files and version 2 fields in new ones.
-            version = int(rest.split(None, 1)[0])
-        header = _parse(line, version)
-        yield ArcRecord(at, version, header, rest[: int(header["length"])])
+    try:
+        for at, data in gzip_members(source, offset) if packed else _plain_records(source, offset, version or 1):
+            line, _, rest = data.lstrip(b"\r\n").partition(b"\n")
+            if not line:
+                continue
+            if version is None:
+                # The header of the file's own record has version 1 fields in old files and version 2 fields in new ones.
+                stated = rest.split(None, 1)[:1]
+                if stated not in ([b"1"], [b"2"]):
+                    raise UnreadableRecord(at, "the first record states no known version")
+                version = int(stated[0])
+            try:
+                header = _parse(line, version)
+            except ValueError as error:
+                yield ArcRecord(at, version, {}, b"", str(error))
+                continue
+            length = int(header["length"])
+            if len(rest) < length:
+                yield ArcRecord(at, version, {}, b"", f"{len(rest)} of {length} bytes are there")
+            else:
+                yield ArcRecord(at, version, header, rest[:length])
+    except UnreadableRecord as error:
+        yield ArcRecord(error.offset, version, {}, b"", error.reason)
 
 
 def split_http(content: bytes) -> tuple[bytes, bytes]:
@@ -164,9 +198,12 @@ def _convert(archive: str, arc: ArcRecord, row: dict) -> bytes:
 def scan_archives(archives: DataFrame, key_field: str) -> DataFrame:
     """One row per record of the ARC files in ``archives`` (archive): place, kind, payload size and digest, and its key.
 
-    The key is the number in the HTTP header ``key_field``, or null.
+    The key is the number in the HTTP header ``key_field``, or null. Damaged
+    records are of kind ``damaged``; ``damage`` tells why.
     """
 
+    schema = "archive string, offset long, version int, kind string, payload_bytes long, digest string, key long, damage string"
+
     def scan(batches):
         import pyarrow as pa
 
@@ -175,18 +212,20 @@ def scan_archives(archives: DataFrame, key_field: str) -> DataFrame:
                 rows = []
                 with open_file(archive) as source:
                     for arc in arc_records(source):
+                        if arc.damage:
+                            rows.append((archive, arc.offset, arc.version, "damaged", None, None, None, arc.damage))
+                            continue
                         head, payload = split_http(arc.content)
                         url = arc.header["url"]
                         kind = "warcinfo" if url.startswith("filedesc:") else "response" if head else "resource"
                         key = http_field(head, key_field) or ""
-                        rows.append((archive, arc.offset, arc.version, kind, len(payload), sha1(payload), int(key) if key.isdigit() else None))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.string(), pa.int64()))] if rows else [],
-                    names=["archive", "offset", "version", "kind", "payload_bytes", "digest", "key"] if rows else [],
-                )
+                        rows.append((archive, arc.offset, arc.version, kind, len(payload), sha1(payload), int(key) if key.isdigit() else None, None))
+                if rows:
+                    types = (pa.string(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[f.split()[0] for f in schema.split(", ")])
 
     spread = archives.select("archive").repartition(max(1, archives.count()), "archive")
-    return spread.mapInArrow(scan, "archive string, offset long, version int, kind string, payload_bytes long, digest string, key long")
+    return spread.mapInArrow(scan, schema)
 
 
 def convert_archives(archives: DataFrame, folder: str, key_field: str, least_bytes: int = 0) -> DataFrame:
@@ -194,9 +233,10 @@ def convert_archives(archives: DataFrame, folder: str, key_field: str, least_byt
 
     Of responses with equal payloads of ``least_bytes`` or more the one with the
     largest key is kept whole and the others become revisits of it; without keys
-    it is the last one in order of archive and offset.
+    it is the last one in order of archive and offset. Damaged records are left
+    out; ``scan_archives`` lists them.
     """
-    found = stored(scan_archives(archives, key_field), "arc-records")
+    found = stored(scan_archives(archives, key_field), "arc-records").where("kind != 'damaged'")
     large = (F.col("kind") == "response") & (F.col("payload_bytes") >= least_bytes)
     place = F.struct("key", "archive", "offset")
     copies = found.where(large).groupBy("digest").agg(F.max(place).alias("to"), F.count("*").alias("n")).where("n > 1")
@@ -275,5 +315,7 @@ def read_warc(files: DataFrame, key_field: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Add to stored ``read_warc`` records the key and payload size of the record that a revisit refers to (refers_to)."""
     whole = records.where("type != 'revisit'").selectExpr("record_id AS refers_to_id", "key AS refers_to", "payload_bytes AS whole_bytes")
-    joined = records.join(whole, "refers_to_id", "left")
-    return joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "whole_bytes")).drop("whole_bytes")
+    # Most records refer to none and need no join, which would put them all in one task.
+    joined = records.where("refers_to_id IS NOT NULL").join(whole, "refers_to_id", "left")
+    joined = joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "whole_bytes")).drop("whole_bytes")
+    return joined.unionByName(records.where("refers_to_id IS NULL").withColumn("refers_to", F.lit(None).cast("long")))

@@ -22,7 +22,8 @@ def scan_documents(spark: SparkSession, folder: str, separator: int, id_bytes: i
 
     ``start`` counts ids from the start of the file and ``n_tokens`` includes the
     separator. Ids after the last separator form a document that is not
-    ``closed``. Empty files give no rows. Ids are little-endian.
+    ``closed``. Empty files give no rows. Ids are little-endian. A file that ends
+    within an id, as a stopped write leaves it, is read up to its last whole id.
     """
     if block_bytes % id_bytes:
         raise ValueError("a block must hold whole ids")
@@ -43,7 +44,7 @@ def scan_documents(spark: SparkSession, folder: str, separator: int, id_bytes: i
                 )
 
     # Only names and lengths are read here, never the files' contents.
-    files = spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file"), "length").where("length > 0")
+    files = spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file"), (F.col("length") - F.col("length") % id_bytes).alias("length")).where("length > 0")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long")))
     blocks = files.select("file", "length", starts.alias("at")).repartition("file", "at")
     found = stored(blocks.mapInArrow(search, "file string, at long, found long, last long, ends array<long>"), "separators")

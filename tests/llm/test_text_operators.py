@@ -39,6 +39,9 @@ def test_separators_across_blocks(spark, tmp_path):
         starts = np.concatenate([[0], np.cumsum(lengths)]).astype(int)
         expected |= {(name, i, int(starts[i]), int(n), True) for i, n in enumerate(lengths)}
         expected |= {(name, len(lengths), int(starts[-1]), rest, False)} if rest else set()
+    # A stopped write can leave half an id.
+    with open(tmp_path / "a.u16", "ab") as cut:
+        cut.write(b"\x09")
     found = separator_scan.scan_documents(spark, str(tmp_path), 9, block_bytes=16).collect()
     assert {(r["file"][-5], r["document"], r["start"], r["n_tokens"], r["closed"]) for r in found} == expected
 
@@ -64,6 +67,35 @@ def test_archives_of_both_versions(spark, tmp_path, packed):
     assert {r["date"] for r in rows} == {"2001-02-03T04:05:06Z"} and sum(r["type"] == "warcinfo" for r in rows) == 2
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_damaged_archives_lose_only_their_damaged_records(spark, tmp_path, packed):
+    """The damage is made for the test: cut files, a wrong header line, a file without its first record."""
+
+    def record(url, content, length=None):
+        return b"%s 192.0.2.7 20010203040506 text/html %d\n%s\n" % (url, len(content) if length is None else length, content)
+
+    first = record(b"filedesc://x.arc", b"1 0 Test\nURL\n")
+    pages = [record(b"http://a.example/", b"HTTP/1.0 200 OK\r\nX-Key: %d\r\n\r\nbody %d" % (i, i)) for i in range(4)]
+    pack = gzip.compress if packed else bytes
+    files = {
+        "whole": b"".join(map(pack, [first, pages[0]])),
+        "cut": b"".join(map(pack, [first, pages[1], pages[2]]))[:-12],
+        "header": b"".join(map(pack, [first, b"no header\n", pages[3]])),
+        "headless": pack(pages[0]),
+        "empty": b"",
+    }
+    for name, data in files.items():
+        (tmp_path / f"{name}.arc").write_bytes(data)
+    archives = spark.createDataFrame([(f"{tmp_path}/{name}.arc",) for name in files], "archive string")
+    damaged = arc_archives.scan_archives(archives, "X-Key").where("kind = 'damaged'").collect()
+    assert sorted(r["archive"].rpartition("/")[2] for r in damaged) == ["cut.arc", "header.arc", "headless.arc"]
+    assert all(r["damage"] for r in damaged)
+    written = arc_archives.convert_archives(archives, f"{tmp_path}/warc", "X-Key")
+    keys = {r["key"] for r in arc_archives.read_warc(written, "X-Key").collect()} - {None}
+    # Only compressed records show where the next one starts when a header line is lost.
+    assert keys == ({0, 1, 3} if packed else {0, 1})
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(1)
     for _ in range(50):
