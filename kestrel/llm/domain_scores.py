@@ -59,6 +59,11 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(found.reshape(8, -1).T).view("<u8").ravel()
 
 
+def _steps(codes: np.ndarray) -> np.ndarray:
+    """Ascending codes as the differences between neighbours, which take less room; ``np.cumsum`` restores them."""
+    return np.diff(codes, prepend=np.uint64(0))
+
+
 def _mixed(codes: np.ndarray) -> np.ndarray:
     """Each 64-bit code's place in a fixed shuffling of all of them."""
     codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -69,8 +74,9 @@ def _mixed(codes: np.ndarray) -> np.ndarray:
 def _chunks(docs: DataFrame) -> DataFrame:
     """The texts of ``docs`` (doc_id, text) as numbered words, many texts to a row.
 
-    ``counts`` has each text's number of words, ``vocabulary`` the codes of the
-    chunk's distinct words, and ``words`` the place in it of every word.
+    ``counts`` has each text's number of words, ``vocabulary`` the steps between
+    the ascending codes of the chunk's ``distinct`` words, and ``words`` the
+    place in it of every word.
     """
 
     def read(batches):
@@ -79,11 +85,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
         def chunk():
             ids, counts, codes = zip(*held)
             vocabulary, words = np.unique(np.concatenate(codes), return_inverse=True)
-            row = (uuid.uuid4().hex, [i for some in ids for i in some], np.concatenate(counts), vocabulary.view(np.int64), _packed(words))
+            row = (uuid.uuid4().hex, [i for some in ids for i in some], np.concatenate(counts), len(vocabulary), _packed(_steps(vocabulary)), _packed(words))
             return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, fields)], schema=fields)
 
         longs = pa.list_(pa.int64())
-        fields = pa.schema([("chunk", pa.string()), ("doc_ids", longs), ("counts", longs), ("vocabulary", longs), ("words", pa.binary())])
+        fields = pa.schema([("chunk", pa.string()), ("doc_ids", longs), ("counts", longs), ("distinct", pa.int64()), ("vocabulary", pa.binary()), ("words", pa.binary())])
         memo, held, size = _Codes(), [], 0
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -98,31 +104,33 @@ def _chunks(docs: DataFrame) -> DataFrame:
         if held:
             yield chunk()
 
-    columns = "chunk string, doc_ids array<long>, counts array<long>, vocabulary array<long>, words binary"
+    columns = "chunk string, doc_ids array<long>, counts array<long>, distinct long, vocabulary binary, words binary"
     return docs.select("doc_id", "text").mapInArrow(read, columns)
 
 
 def _events(vocabulary: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that a chunk's texts are counted under, and for every word the places in them of itself, its context and both as a pair.
+    """The keys that a chunk's words and pairs are counted under, and for every word the places of itself, its context and both as a pair.
 
-    A word's context is the word before it, or the start of the text. Keys have 64 bits: the chance that any two
-    of a billion words and pairs share a count is 3 in 100.
+    A word's context is the word before it, or the start of the text. Contexts have no keys of their own: their
+    places follow those of the keys, first the start, then the vocabulary. Keys have 64 bits: the chance that any
+    two of a billion words and pairs share a count is 3 in 100.
     """
     before = np.concatenate([[0], words + 1])[: len(words)]
     before[(np.cumsum(counts) - counts)[counts > 0]] = 0
     contexts, size = _mixed(np.concatenate([np.ones(1, np.uint64), vocabulary])), max(len(vocabulary), 1)
     pairs, pair = np.unique(before * size + words, return_inverse=True)
-    keys = np.concatenate([vocabulary, contexts, _mixed(contexts[pairs // size] + vocabulary[pairs % size])])
-    return keys, np.stack([words, len(vocabulary) + before, len(vocabulary) + len(contexts) + pair])
+    keys = np.concatenate([vocabulary, _mixed(contexts[pairs // size] + vocabulary[pairs % size])])
+    return keys, np.stack([words, len(keys) + before, len(vocabulary) + pair])
 
 
 def _read_chunk(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's corpus (1 for the target) and number of words, and the chunk's ``_events``."""
-    places, counts, vocabulary = (row[name].values.to_numpy() for name in ("places", "counts", "vocabulary"))
+    places, counts = (row[name].values.to_numpy() for name in ("places", "counts"))
     targets = np.zeros(len(counts), np.int64)
     targets[places] = 1
+    vocabulary = np.cumsum(_unpacked(row["vocabulary"].as_py(), row["distinct"].as_py()), dtype=np.uint64)
     words = _unpacked(row["words"].as_py(), counts.sum()).astype(np.int64)
-    return targets, counts, *_events(vocabulary.view(np.uint64), words, counts)
+    return targets, counts, *_events(vocabulary, words, counts)
 
 
 def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,8 +140,13 @@ def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.n
     return order, *np.unique(part.astype(np.int64), return_index=True)
 
 
+#: What is counted under a key in either corpus: how often it occurs, and how often as the last word of a text.
+_COUNTS = ("other", "target", "other_last", "target_last")
+
+
 def count_models(chunks: DataFrame, parts: int) -> DataFrame:
-    """How often the keys of each chunk occur in all chunks: chunk, part, other, target, in the order of ``_by_part``."""
+    """The ``_COUNTS`` over all chunks of each chunk's keys, by chunk and part, in the order of ``_by_part``."""
+    binaries = ", ".join(f"{name} binary" for name in _COUNTS)
 
     def count(batches):
         import pyarrow as pa
@@ -142,14 +155,15 @@ def count_models(chunks: DataFrame, parts: int) -> DataFrame:
             for row in range(batch.num_rows):
                 row = {name: batch.column(i)[row] for i, name in enumerate(batch.schema.names)}
                 targets, counts, keys, at = _read_chunk(row)
-                near = np.repeat(targets, counts) == 1
+                near, filled = np.repeat(targets, counts) == 1, counts > 0
+                last = at[0, np.cumsum(counts)[filled] - 1]
                 order, found, starts = _by_part(keys, parts)
-                columns = [keys, *(np.bincount(at[:, own].ravel(), minlength=len(keys)) for own in (~near, near))]
-                keys, other, target = (np.split(c[order], starts[1:]) if len(found) else [] for c in columns)
-                steps = [np.diff(k, prepend=np.uint64(0)) for k in keys]
+                places = [*(at[::2, own].ravel() for own in (~near, near)), *(last[targets[filled] == k] for k in (0, 1))]
+                columns = [keys, *(np.bincount(p, minlength=len(keys)) for p in places)]
+                keys, *columns = (np.split(c[order], starts[1:]) if len(found) else [] for c in columns)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["chunk"].as_py()] * len(found), pa.string()), pa.array(found), pa.array(list(map(len, keys)), pa.int64()), *(pa.array([_packed(n) for n in c], pa.binary()) for c in (steps, other, target))],
-                    names=["chunk", "part", "size", "steps", "other", "target"],
+                    [pa.array([row["chunk"].as_py()] * len(found), pa.string()), pa.array(found), pa.array(list(map(len, keys)), pa.int64()), *(pa.array([_packed(n) for n in c], pa.binary()) for c in (map(_steps, keys), *columns))],
+                    names=["chunk", "part", "size", "steps", *_COUNTS],
                 )
 
     def total(table):
@@ -159,14 +173,25 @@ def count_models(chunks: DataFrame, parts: int) -> DataFrame:
         keys = [np.cumsum(_unpacked(s, n)) for s, n in zip(table["steps"].to_pylist(), sizes)]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         columns = []
-        for name in ("other", "target"):
+        for name in _COUNTS:
             counts = np.concatenate([_unpacked(c, n) for c, n in zip(table[name].to_pylist(), sizes)])
             sums = np.bincount(at, counts, len(distinct)).astype(np.int64)
             columns.append(pa.array([_packed(c) for c in np.split(sums[at], np.cumsum(sizes)[:-1])], pa.binary()))
-        return pa.table([table["chunk"], table["part"], *columns], names=["chunk", "part", "other", "target"])
+        return pa.table([table["chunk"], table["part"], *columns], names=["chunk", "part", *_COUNTS])
+
+    counted = chunks.mapInArrow(count, f"chunk string, part long, size long, steps binary, {binaries}")
+    return counted.groupBy("part").applyInArrow(total, f"chunk string, part long, {binaries}")
+
+
+def _count_distinct_words(chunks: DataFrame) -> int:
+    def codes(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for size, steps in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.cumsum(_unpacked(steps, size), dtype=np.uint64).view(np.int64))], names=["code"])
 
-    counted = chunks.mapInArrow(count, "chunk string, part long, size long, steps binary, other binary, target binary")
-    return counted.groupBy("part").applyInArrow(total, "chunk string, part long, other binary, target binary")
+    return chunks.select("distinct", "vocabulary").mapInArrow(codes, "code long").distinct().count()
 
 
 def score_texts(targets: np.ndarray, counts: np.ndarray, at: np.ndarray, model: np.ndarray, sizes: np.ndarray, distinct: int) -> np.ndarray:
@@ -202,10 +227,13 @@ def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     texts = chunks.select("chunk", F.posexplode(F.arrays_zip("doc_ids", "counts")).alias("place", "text")).select("chunk", "place", "text.*")
     # The target grows with the corpus, so it is never copied to every worker: one plan at every size.
     ids = target.select(F.col("doc_id").alias("doc_ids")).distinct().hint("merge")
-    near = stored(texts.join(ids, "doc_ids").groupBy("chunk").agg(F.collect_list("place").alias("places"), F.sum("counts").alias("n_words")), "target-texts")
-    n_words, n_target = (df.agg(F.coalesce(F.sum(c), F.lit(0))).first()[0] for df, c in ((texts, "counts"), (near, "n_words")))
-    sizes = np.array([n_words - n_target, n_target])
-    distinct = chunks.select(F.explode("vocabulary")).distinct().count()
+    sums = [F.coalesce(F.sum("counts"), F.lit(0)).alias("n_words"), F.count_if(F.col("counts") > 0).alias("n_filled")]
+    near = stored(texts.join(ids, "doc_ids").groupBy("chunk").agg(F.collect_list("place").alias("places"), *sums), "target-texts")
+    whole = np.array(texts.agg(*sums).first())
+    in_target = np.array(near.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_words", "n_filled"))).first())
+    # Words of both corpora, and their texts with words, which is how often the start of a text is a context.
+    sizes, filled = np.stack([whole - in_target, in_target], axis=1)
+    distinct = _count_distinct_words(chunks)
     parts = max(LEAST_PARTS, int(sizes.sum()) // PART_WORDS)
 
     def score(chunk, totals):
@@ -215,9 +243,12 @@ def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
         targets, counts, keys, at = _read_chunk(row)
         order, _, starts = _by_part(keys, parts)
         lengths, totals = np.diff(starts, append=len(keys)), totals.sort_by("part")
-        model = np.zeros((2, len(keys)), np.int64)
-        for k, name in enumerate(("other", "target")):
-            model[k, order] = np.concatenate([_unpacked(c, n) for c, n in zip(totals[name].to_pylist(), lengths, strict=True)])
+        found = np.zeros((4, len(keys)), np.int64)
+        for k, name in enumerate(_COUNTS if len(keys) else ()):
+            found[k, order] = np.concatenate([_unpacked(c, n) for c, n in zip(totals[name].to_pylist(), lengths, strict=True)])
+        # A word is the context of another wherever it does not end a text.
+        words = found[:, : row["distinct"].as_py()]
+        model = np.concatenate([found[:2], filled[:, None], words[:2] - words[2:]], axis=1)
         other, near = score_texts(targets, counts, at, model, sizes, distinct)
         return pa.table([row["doc_ids"].values, pa.array(counts), pa.array(near), pa.array(other), pa.array(other - near)], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
