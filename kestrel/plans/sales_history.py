@@ -126,6 +126,41 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id, loaded_at ORDER BY quantity
 WHERE nth = 1
 """
 
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of each month of sale as it was known at the end of each month (UTC) that loaded lines of it.
+
+    Only lines with a valid day of sale count. A month whose lines were all
+    replaced by lines of other months keeps its row, with no lines and revenue 0.
+    """
+    versions = classify_sales(product_sales_history(spark, data_dir)).where("reason IS NULL")
+    month = lambda name: F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(name) / 86_400_000_000).cast("int")), "month")
+    # A version is known from the month it came in until the month that replaced it. These sums are few, whatever the number of lines.
+    known = versions.groupBy(F.trunc("sale_date", "month").alias("sale_month"), month("valid_from").alias("known_from"), month("valid_to").alias("known_to")).agg(
+        F.count("*").alias("lines"), F.sum(F.col("quantity") * F.col("price").cast("double")).alias("revenue")
+    )
+    known = write_once(known.where("known_from IS NOT NULL"), "sales-known")
+    reports = known.select("sale_month", F.col("known_from").alias("load_month")).distinct()
+    # A version replaced within its first month was never known at a month's end.
+    current = known.where("known_to IS NULL OR known_to > known_from")
+    at_end = (F.col("known_from") <= F.col("load_month")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("load_month")))
+    joined = reports.alias("r").join(current.alias("k"), (F.col("r.sale_month") == F.col("k.sale_month")) & at_end, "left")
+    return joined.groupBy("r.sale_month", "load_month").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
+    )
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH v AS (SELECT CAST(date_trunc('month', try_strptime(sales_date, '%Y-%m-%d')) AS DATE) AS sale_month, valid_from, valid_to,
+                  quantity * CAST(price AS DOUBLE) AS revenue
+           FROM ({PRODUCT_SALES_HISTORY_SQL}) WHERE {VALID_DAY_SQL}),
+r AS (SELECT DISTINCT sale_month, CAST(date_trunc('month', valid_from) AS DATE) AS load_month FROM v WHERE valid_from IS NOT NULL)
+SELECT r.sale_month, load_month, count(v.valid_from) AS lines, coalesce(sum(revenue), 0) AS revenue
+FROM r LEFT JOIN v ON v.sale_month = r.sale_month AND valid_from < load_month + INTERVAL 1 MONTH
+                  AND (valid_to IS NULL OR valid_to >= load_month + INTERVAL 1 MONTH)
+GROUP BY ALL
+"""
+
 # Layouts of sale days that are read when lines are won back, each with the text it must match in full.
 KNOWN_LAYOUTS = {
     "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",

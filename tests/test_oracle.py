@@ -18,6 +18,8 @@ CASES = {
     "price_slips": (sales_history.price_slips, sales_history.PRICE_SLIPS_SQL),
     "process_run_report": (machine_runs.process_run_report, machine_runs.PROCESS_RUN_REPORT_SQL),
     "machine_busy_time_per_day": (machine_runs.machine_busy_time_per_day, machine_runs.MACHINE_BUSY_TIME_PER_DAY_SQL),
+    "peak_parallel_runs": (machine_runs.peak_parallel_runs, machine_runs.PEAK_PARALLEL_RUNS_SQL),
+    "revenue_restatements": (sales_history.revenue_restatements, sales_history.REVENUE_RESTATEMENTS_SQL),
     "event_pairs": (machine_runs.event_pairs, machine_runs.EVENT_PAIRS_SQL),
     "late_event_share_per_day": (machines.late_event_share_per_day, machines.LATE_EVENT_SHARE_PER_DAY_SQL),
     "field_differences": (ingest.delimited_field_differences, ingest.FIELD_DIFFERENCES_SQL),
