@@ -16,12 +16,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import WordMemo, flat_words, text_batches
+from kestrel.llm.words import WordMemo, flat_words, text_batches, text_slices
 
 UNKNOWN = "und"
 #: Expected number of labelled texts that the model is fitted on.
 TRAINING_TEXTS = 20_000
 SWITCH_PENALTY = 8.0
+#: Text that a task takes apart at once, which bounds its memory.
+SLICE_BYTES = 500_000
 _BUCKETS = 1 << 16
 _GRAMS = (1, 2, 3, 4)
 #: First letters of scripts' ranges, in order; code points before the next entry belong to the script.
@@ -234,8 +236,9 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         labeler = LanguageLabeler(model)
         for batch in batches:
-            names, shares = labeler.predict(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(shares)], names=["doc_id", "lang_pred", "score"])
+            for lo, hi, texts in text_slices(batch.column(1), SLICE_BYTES):
+                names, shares = labeler.predict(texts)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(names, pa.string()), pa.array(shares)], names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
 
@@ -248,7 +251,8 @@ def keep_recognised(docs: DataFrame, model: LanguageModel, least_share: float =
 
         labeler = LanguageLabeler(model)
         for batch in batches:
-            shares = labeler.known_shares(batch.column(batch.schema.get_field_index("text")).to_pylist())
+            column = batch.column(batch.schema.get_field_index("text"))
+            shares = np.concatenate([np.zeros(0), *(labeler.known_shares(texts) for _, _, texts in text_slices(column, SLICE_BYTES))])
             yield batch.filter(pa.array((shares > 0) & (shares >= least_share), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema) if model.languages else docs.limit(0)
