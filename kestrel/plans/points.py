@@ -23,6 +23,7 @@ from kestrel.operators.clustering import (
     stride_seeds as mark_seeds,
 )
 from kestrel.operators.clustering import ClusteringRun
+from kestrel.operators.neighbours import kth_neighbour_distance
 from kestrel.session import read_table, scratch_path
 
 # Parameters of the clustering jobs: seeds, neighbours, tolerance, step limit.
@@ -204,3 +205,18 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "kmeans-model")
     min(trained, key=lambda model: model.summary.trainingCost).save(path)
     return KMeansModel.load(path).transform(rows).select("point_id", F.col("prediction").alias("cluster"))
+
+
+# A point is as far out as its distance to this neighbour.
+OUTLIER_NEIGHBOUR = 5
+
+
+def point_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point's distance to its fifth-nearest other point: high for points far from any group."""
+    return kth_neighbour_distance(points(spark, data_dir), OUTLIER_NEIGHBOUR, DIMS).select("point_id", "score")
+
+
+POINT_OUTLIER_SCORES_SQL = f"""
+SELECT p.point_id, min({_canberra_sql("p.", "o.")}, 5)[5] AS score
+FROM points p LEFT JOIN points o ON o.point_id <> p.point_id GROUP BY p.point_id
+"""

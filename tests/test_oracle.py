@@ -18,6 +18,7 @@ CASES = {
     "price_slips": (sales_history.price_slips, sales_history.PRICE_SLIPS_SQL),
     "process_run_report": (machine_runs.process_run_report, machine_runs.PROCESS_RUN_REPORT_SQL),
     "machine_busy_time_per_day": (machine_runs.machine_busy_time_per_day, machine_runs.MACHINE_BUSY_TIME_PER_DAY_SQL),
+    "point_outlier_scores": (points.point_outlier_scores, points.POINT_OUTLIER_SCORES_SQL),
     "peak_parallel_runs": (machine_runs.peak_parallel_runs, machine_runs.PEAK_PARALLEL_RUNS_SQL),
     "revenue_restatements": (sales_history.revenue_restatements, sales_history.REVENUE_RESTATEMENTS_SQL),
     "event_pairs": (machine_runs.event_pairs, machine_runs.EVENT_PAIRS_SQL),
