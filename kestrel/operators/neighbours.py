@@ -21,6 +21,9 @@ from kestrel.session import shuffle_parts, write_once
 # Different coordinates in a block; the last block can hold up to twice as many.
 BLOCK_POINTS = 128
 
+# Points of so many consecutive blocks search another block together, so that a block near many points is searched by several tasks.
+SEARCHING_BLOCKS = 16
+
 # The sort key has this many bits per dimension for sizes from 2**-8 to 2**24. Others share the outermost values.
 KEY_BITS = 10
 STEPS_PER_DOUBLING = 32
@@ -144,17 +147,19 @@ def search_blocks(points: DataFrame, k: int, dims: Sequence[str], block_points:
 def _distances(points: DataFrame, k: int, dims: Sequence[str], block_points: int) -> DataFrame:
     blocks = search_blocks(points, k, dims, block_points)
     at = [F.col(d).alias(f"{end}_{d}") for d in dims for end in ("own_low", "own_high")]
+    candidates = write_once(candidate_blocks(blocks, dims).withColumn("slice", F.floor(F.col("block") / SEARCHING_BLOCKS)), "candidate-blocks")
     visits = (
         blocks.filter("bound > 0")
         .select("place", "block", "reach", "bound", *at)
-        .join(candidate_blocks(blocks, dims), ["block", "reach"])
+        .join(candidates, ["block", "reach"])
         .filter(_box_distance(dims, "own_", "") < F.col("bound"))
-        .select("place", "bound", "target", *[F.col(f"own_low_{d}").alias(f"own_{d}") for d in dims])
+        .select("place", "bound", "target", "slice", *[F.col(f"own_low_{d}").alias(f"own_{d}") for d in dims])
     )
     term = [F.coalesce(F.try_divide(F.abs(F.col(f"own_{d}") - F.col(d)), F.abs(f"own_{d}") + F.abs(d)), F.lit(0.0)) for d in dims]
+    read = blocks.select(F.col("block").alias("target"), "copies", *dims).join(candidates.select("target", "slice").distinct(), "target")
     others = (
-        visits.repartition(shuffle_parts(points.sparkSession), "target")
-        .join(blocks.select(F.col("block").alias("target"), "copies", *dims), "target")
+        visits.repartition(shuffle_parts(points.sparkSession), "target", "slice")
+        .join(read, ["target", "slice"])
         .select("place", _total(term).alias("distance"), "copies", "bound")
         .filter("distance < bound")
         .drop("bound")
