@@ -79,7 +79,7 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 class _Scores(WordMemo):
-    """Scores of distinct words for every language, their numbers of letters, and those in scripts of learned languages."""
+    """Scores of distinct words for every language, which languages use their scripts, their numbers of letters, and those in scripts of learned languages."""
 
     def __init__(self, model: LanguageModel):
         self._model = model
@@ -89,6 +89,7 @@ class _Scores(WordMemo):
         self.scores = np.zeros((0, len(self._model.languages)), np.float32)
         self.letters = np.zeros(0, np.int64)
         self.familiar = np.zeros(0, np.int64)
+        self.allowed = np.zeros(self.scores.shape, bool)
 
     def _add(self, words: list[str]) -> None:
         buckets, owner, letters, script = word_grams(words)
@@ -104,6 +105,7 @@ class _Scores(WordMemo):
         self.scores = np.concatenate([self.scores, found.astype(np.float32)])
         self.letters = np.concatenate([self.letters, letters])
         self.familiar = np.concatenate([self.familiar, letters * allowed.any(axis=1)])
+        self.allowed = np.concatenate([self.allowed, allowed])
 
 
 def best_labels(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -176,12 +178,12 @@ class LanguageLabeler:
         return names, np.concatenate([np.zeros(0), *shares])
 
     def known_shares(self, texts: list[str | None]) -> np.ndarray:
-        """The share of each text's letters that learned languages account for together; 0 without letters."""
+        """The share of each text's letters in spans of a language that uses their script, all languages together; 0 without letters."""
         shares = []
         for lo, hi in text_batches(texts):
-            words, counts = flat_words(texts[lo:hi])
-            at, text = self._memo.numbers(words), np.repeat(np.arange(hi - lo), counts)
-            known, total = (np.bincount(text, letters[at], hi - lo) for letters in (self._memo.familiar, self._memo.letters))
+            counts, labels, at = self._label(texts[lo:hi])
+            text, letters = np.repeat(np.arange(hi - lo), counts), self._memo.letters[at]
+            known, total = (np.bincount(text, n, hi - lo) for n in (letters * self._memo.allowed[at, labels], letters))
             shares.append(known / np.maximum(total, 1))
         return np.concatenate([np.zeros(0), *shares])
 
@@ -244,7 +246,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with known languages, one or several, in at least ``least_share`` of their letters; all columns stay as they are."""
+    """The rows of ``docs`` whose spans in known languages, one or several, hold at least ``least_share`` of their letters; all columns stay as they are."""
 
     def keep(batches):
         import pyarrow as pa

@@ -134,6 +134,10 @@ def test_texts_in_several_known_languages_stay(spark):
     texts = [words["aa"] * 8 + words["bb"] * 7 + words["cc"] * 5, words["aa"] * 4 + "אבגד " * 20, "12 34"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r["doc_id"] for r in language.keep_recognised(docs, model).collect()] == [0]
+    # Letters count as known by the language of their span: without a change of language, one language has to cover all.
+    text = [words["aa"] * 8 + words["bb"] * 4]
+    assert language.LanguageLabeler(model).known_shares(text).tolist() == [1.0]
+    assert language.LanguageLabeler(model, penalty=1e9).known_shares(text) == pytest.approx(2 / 3)
 
 
 def test_held_out_toxicity(spark, odd_docs, no_docs):
