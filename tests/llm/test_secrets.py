@@ -11,7 +11,8 @@ import string
 
 import numpy as np
 
-from kestrel.llm.secrets import SecretNetwork, candidates, find_secrets, fit, pattern_findings
+from kestrel.llm import secrets
+from kestrel.llm.secrets import SecretNetwork, candidate_parts, candidates, find_secrets, fit, fit_parts, pattern_findings
 
 PLAIN = [
     (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
@@ -89,3 +90,19 @@ def test_long_candidates_overlap_and_windows():
     found = candidates(text, base)
     assert [(c["start"], c["end"], c["known"]) for c in found] == [(0, 5001, False), (5010, 11010, True)]
     assert [len(c["windows"]) // 96 for c in found] == [105, 125]
+
+
+def test_every_candidate_trains(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "PART_BYTES", 200_000)
+    rng = random.Random(4)
+    texts = [*_made_up(rng, 9000), "x" * 5000 + "1"]
+    found = [{"candidates": candidates(t, pattern_findings(t))} for t in texts]
+    kind = "candidates array<struct<start:int,end:int,known:boolean,windows:binary>>"
+    each = candidate_parts(spark.createDataFrame([(f["candidates"],) for f in found], kind))
+    seen = [windows for part in each(lambda examples, _: examples) for windows in part]
+    assert sorted(seen) == sorted({c["windows"] for f in found for c in f["candidates"]}) and len(seen) > 8000
+    assert len(each(lambda examples, _: len(examples))) > 3
+    net = fit_parts(each)
+    rest = [c for t in _made_up(rng, 600) for c in candidates(t, pattern_findings(t))]
+    scores, known = net.scores([c["windows"] for c in rest]), np.array([c["known"] for c in rest])
+    assert (scores[known] >= min(net.cuts)).mean() >= 0.9 and (scores[~known] >= min(net.cuts)).mean() <= 0.02
