@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.session import create_file, delete_file, list_names, list_sizes, read_file
+from kestrel.session import create_file, delete_file, list_names, list_sizes, path_exists, read_file
 
 #: Files below the first size are packed, into files of about the second.
 SMALL_FILE, PACKED_FILE = 64 << 20, 128 << 20
@@ -39,10 +39,17 @@ class BatchTable:
         self._entry = 0
         self._written: set[str] = set()
         self._lock = RLock()
+        self._packing = RLock()  # held while files are packed, so that batches can be added meanwhile
 
     def _refresh(self, spark: SparkSession) -> None:
         """Take in the log entries that came since the last look, from the latest full list on."""
-        new = [n for n in list_names(spark, f"{self.root}/log") if n[0] != "." and int(n.split(".")[0]) > self._entry]
+        if self._entry:  # numbers have no gaps, so only the first look lists the whole log
+            last = self._entry
+            while path_exists(spark, f"{self.root}/log/{last + 1:012d}.json"):
+                last += 1
+            new = [f"{n:012d}.json" for n in range(self._entry + 1, last + 1)]
+        else:
+            new = [n for n in list_names(spark, f"{self.root}/log") if n[0] != "."]
         entries = []
         for name in reversed(new):
             try:
@@ -99,27 +106,40 @@ class BatchTable:
             return
         named = df.select(*self.schema.names, F.lit(str(batch)).alias("batch"))
         self._commit(spark, {name: {"bytes": size, "batch": str(batch)} for name, size in self._write(named).items()}, str(batch))
-        if sum(about["bytes"] < SMALL_FILE for about in self._files.values()) >= self.pack_at:
-            self.pack(spark)
+        if self._packing.acquire(blocking=False):
+            try:
+                if len(self._small(spark)) >= self.pack_at:
+                    self._pack_small(spark)
+            finally:
+                self._packing.release()
+
+    def _small(self, spark: SparkSession) -> dict[str, int]:
+        with self._lock:
+            self._refresh(spark)
+            return {name: about["bytes"] for name, about in self._files.items() if about["bytes"] < SMALL_FILE}
 
     def pack(self, spark: SparkSession) -> None:
         """Rewrite small files as larger ones until at most one is left, and delete those that this object wrote.
 
         Replaced files of earlier runs are no longer read but stay in storage.
         """
-        with self._lock:
-            while True:
-                self._refresh(spark)
-                small = {name: about["bytes"] for name, about in self._files.items() if about["bytes"] < SMALL_FILE}
-                if len(small) < 2:
-                    return
-                parts = min(max(1, sum(small.values()) // PACKED_FILE), len(small) - 1)
-                files = self._write(self._open(spark, list(small)).repartition(parts))
-                if not self._commit(spark, {name: {"bytes": size} for name, size in files.items()}, instead_of=list(small)):
-                    return  # another writer packed them
-                for name in self._written & set(small):
-                    delete_file(spark, f"{self.root}/{name}")
-                self._written -= set(small)
+        with self._packing:
+            while self._pack_small(spark):
+                pass
+
+    def _pack_small(self, spark: SparkSession) -> bool:
+        """Rewrite the files that are small now; False if there was nothing to do or another writer did it."""
+        small = self._small(spark)
+        if len(small) < 2:
+            return False
+        parts = min(max(1, sum(small.values()) // PACKED_FILE), len(small) - 1)
+        files = self._write(self._open(spark, list(small)).repartition(parts))
+        if not self._commit(spark, {name: {"bytes": size} for name, size in files.items()}, instead_of=list(small)):
+            return False
+        for name in self._written & set(small):
+            delete_file(spark, f"{self.root}/{name}")
+        self._written -= set(small)
+        return True
 
     def _open(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
         named = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from threading import Thread
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from kestrel.operators import merge
 from kestrel.operators.merge import BatchTable
 from kestrel.plans.sales_history import keep_sales_table
+from kestrel.session import list_names
 
 SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
 
@@ -88,3 +90,34 @@ def test_kept_sales_table_after_stops(spark, odd_dir, tmp_path):
             keep_sales_table(spark, months, lambda m: rows_of(m, broken), str(tmp_path), pack_every=3)
     got, want = keep_sales_table(spark, months, rows_of, str(tmp_path), pack_every=3), sales.drop("m")
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_appends_list_the_log_once(spark, tmp_path, monkeypatch):
+    listed = []
+    monkeypatch.setattr(merge, "list_names", lambda spark, path: listed.append(path) or list_names(spark, path))
+    BatchTable(str(tmp_path), SCHEMA).append(0, batch(spark, 0))
+    table, other = BatchTable(str(tmp_path), SCHEMA), BatchTable(str(tmp_path), SCHEMA)
+    listed.clear()
+    for i in range(1, 5):
+        (table if i % 2 else other).append(i, batch(spark, i))
+    assert len(listed) == 2 and table.finished(spark) == other.finished(spark) == set("01234")
+
+
+def test_batches_are_added_while_files_are_packed(spark, tmp_path, monkeypatch):
+    table = BatchTable(str(tmp_path), SCHEMA, pack_at=4)
+    opened, read_files = [], BatchTable._open
+
+    def open_slowly(self, spark, files):
+        opened.append(len(files))
+        if len(opened) == 1:
+            late = Thread(target=table.append, args=("late", batch(spark, 9)), daemon=True)
+            late.start()
+            late.join(60)
+            assert not late.is_alive()
+        return read_files(self, spark, files)
+
+    monkeypatch.setattr(BatchTable, "_open", open_slowly)
+    for i in range(4):
+        table.append(i, batch(spark, i).coalesce(1))
+    assert len(opened) == 1 and table.finished(spark) == {*"0123", "late"}
+    assert len(rows(table.read(spark))) == 15
