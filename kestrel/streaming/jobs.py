@@ -8,7 +8,7 @@ repeats rows:
 - every micro-batch is added to a ``BatchTable`` under its id. It counts once it
   is complete, so a batch replayed after a crash is neither lost nor added
   twice, and a batch costs the same however large the table is;
-- deduplication compares new events with stored ones of the same arrival days;
+- deduplication compares new events with stored ones of the same arrival times;
 - upserts and running totals take the latest version per key on reading.
 """
 
@@ -114,7 +114,7 @@ def dedup_events(
 
     Rows equal in all five columns (NULL equal to NULL) are repeats. The
     arrival time is one of them, so a batch is compared only with stored events
-    of its own arrival days. ``then`` gets the new events of each batch with its
+    that arrived on its own arrival days, between its first and last of the day. ``then`` gets the new events of each batch with its
     id, and gets them again if the job stopped before it was through.
     """
     columns = EVENT_SCHEMA.names
@@ -127,8 +127,10 @@ def dedup_events(
             day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
             fresh = batch.select(*columns).distinct().withColumn("arrival_day", day)
             if done:
-                days = [r[0] for r in fresh.select("arrival_day").distinct().collect()]
-                before = table.read(spark).where(F.col("arrival_day").isin(days)).alias("b")
+                spans = batch.groupBy(day.alias("arrival_day")).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).collect()
+                before = table.read(spark).where(F.col("arrival_day").isin([r["arrival_day"] for r in spans]))
+                spans = F.broadcast(spark.createDataFrame(spans, "arrival_day date, first timestamp, last timestamp"))
+                before = before.join(spans, "arrival_day").where("received_at between first and last").alias("b")
                 same = [F.col(f"f.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*columns, "arrival_day"]]
                 fresh = fresh.alias("f").join(before, same, "left_anti")
             table.append(batch_id, fresh)

@@ -8,6 +8,7 @@ import tempfile
 from compare import assert_rows_match, rows_of as rows_of_table
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from kestrel.functions.numbers import parse_decimal
 from kestrel.operators.durations import avg_process_time
@@ -61,6 +62,22 @@ def test_dedup_loses_nothing_when_days_are_spread_over_files(spark, odd_dir, fil
     assert_rows_match(rows_of_table(got), rows_of_table(ev.distinct()))
 
 
+def test_dedup_compares_only_events_of_the_same_arrival_times(spark, tmp_path, monkeypatch):
+    events = spark.range(2000).selectExpr("id machine_id", "id process_id", "'start' activity_type", "'1' event_time", "timestamp_seconds(1772323200 + id) received_at")
+    for lo in range(0, 2000, 500):  # one day's events in four files; each repeats the last 10 of the file before
+        events.where(f"machine_id between {lo - 10} and {lo + 499}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    compared, join = [], DataFrame.join
+
+    def counted(left, right, on=None, how=None):
+        if how == "left_anti":
+            compared.append(right.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(DataFrame, "join", counted)
+    got = jobs.dedup_events(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress", files_per_batch=1)
+    assert got.exceptAll(events).isEmpty() and got.count() == 2000 and compared == [10, 10, 10]
+
+
 def test_latest_upsert_restart(spark, odd_dir):
     s = spark.read.parquet(os.path.join(odd_dir, "product_sales.parquet"))
     root = tempfile.mkdtemp()
