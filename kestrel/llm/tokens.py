@@ -3,13 +3,15 @@
 Byte-level BPE tokenizers split a text into words before they merge anything,
 so a text's ids are the ids of its words in a row. Encoding each distinct word
 once per task and gathering its ids is exact and faster than encoding every
-occurrence.
+occurrence. New words are encoded many at a time, as one text whose ids are
+then told apart.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 
@@ -22,6 +24,13 @@ SLICE_BYTES = 200_000
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
 
+#: New words are encoded this many at a time, as one text: a call costs more than a short word.
+_JOINED = 200
+#: A word with the space before it that can stand in such a text.
+_SPACED_WORD = re.compile(r" \S(?:[^ ]*\S)?")
+#: Stands between words where white space leaves no ids.
+_MARK = "0"
+
 
 class WordEncoder(WordMemo):
     """Encodes texts with the tokenizer file ``path``.
@@ -35,11 +44,19 @@ class WordEncoder(WordMemo):
     def __init__(self, path: str, spaced: bool, literal: bool = False):
         from tokenizers import Tokenizer
 
+        # Every task has a core of its own; more threads only take memory and time from its neighbours.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = literal
         added = [] if literal else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._spaced = spaced
+        if spaced:
+            space = self._tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
+            self._opens = np.zeros(1 + max(self._tokenizer.get_vocab().values()), bool)
+            self._opens[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(space)]] = True
+        else:
+            self._mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
         super().__init__()
 
     def _forget(self) -> None:
@@ -58,16 +75,42 @@ class WordEncoder(WordMemo):
         self._starts, self._sizes, self._uses = first, sizes, uses // 2
         self._index = {names[i]: n for n, i in enumerate(kept.tolist())}
 
-    def _add(self, words: list[str]) -> None:
-        parts, counts = [], []
-        for lo in range(0, len(words), 5000):  # an encoding takes far more memory than its ids
-            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words[lo : lo + 5000], add_special_tokens=False)]
+    def _encoded(self, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``texts`` in a row and each text's count."""
+        parts, counts = [np.zeros(0, np.uint32)], []
+        for lo in range(0, len(texts), at_once):  # an encoding takes far more memory than its ids
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts[lo : lo + at_once], add_special_tokens=False)]
             counts += map(len, encoded)
             parts.append(np.array(list(chain.from_iterable(encoded)), np.uint32))
-        sizes, flat = np.array(counts, np.int64), np.concatenate(parts)
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
+        return np.concatenate(parts), np.array(counts, np.int64)
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """As ``_encoded``, but with many words in each call; None if the ids do not tell the words apart."""
+        close = "" if self._spaced else f" {_MARK} "
+        texts = [close.join([*words[lo : lo + _JOINED], ""]) for lo in range(0, len(words), _JOINED)]
+        if any(map(self._special.search, texts)):
+            return None
+        ids, _ = self._encoded(texts, 25)
+        if self._spaced:  # each word, and nothing inside it, starts with a space
+            first = np.flatnonzero(self._opens[ids])
+            sizes = np.diff(np.append(first, len(ids)))
+            return (ids, sizes) if len(first) == len(words) and not first[:1].any() else None
+        last = np.flatnonzero(ids == self._mark)
+        return (ids[ids != self._mark], np.diff(last, prepend=-1) - 1) if len(last) == len(words) else None
+
+    def _add(self, words: list[str]) -> None:
+        joins = [_SPACED_WORD.fullmatch(w) is not None for w in words] if self._spaced else [_MARK not in w for w in words]
+        found = self._encode_joined(list(compress(words, joins)))
+        if found is None:
+            joins, found = [False] * len(words), (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        joined = np.array(joins, bool)
+        rest, rest_sizes = self._encoded([w for w, j in zip(words, joins) if not j], 5000)
+        sizes, starts = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        for own, counts, before in ((joined, found[1], 0), (~joined, rest_sizes, len(found[0]))):
+            sizes[own], starts[own] = counts, len(self._ids) + before + np.cumsum(counts) - counts
+        self._starts = np.concatenate([self._starts, starts])
         self._sizes = np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, flat])
+        self._ids = np.concatenate([self._ids, found[0], rest])
         self._uses = np.concatenate([self._uses, np.zeros(len(sizes), np.int64)])
 
     def _words(self, text: str | None) -> list[str]:

@@ -26,3 +26,22 @@ def test_ids_stay_right_while_the_memo_shrinks(tokenizers_dir, name, spaced):
 def test_special_strings_as_plain_text(tokenizers_dir):
     ids, _ = WordEncoder(f"{tokenizers_dir}/word_bpe_49k.json", False, literal=True).encode(["a <|endoftext|> b"], 49407)
     assert (ids == 49407).sum() == 1
+
+
+@pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_new_words_share_calls(tokenizers_dir, name, spaced):
+    path, given = f"{tokenizers_dir}/{name}", []
+    encoder = WordEncoder(path, spaced)
+    words = [*(f"w{i:x}'s" for i in range(1, 2000)), "0", "a\nb", "\u0301x", "100,0", "\x1c", "end\t"]
+    texts = [" ".join(words), "", " lead", "tail ", "  "]
+    real = encoder._tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, batch, **how):
+            given.extend(batch)
+            return real.encode_batch_fast(batch, **how)
+
+    encoder._tokenizer = Counting()
+    ids, _ = encoder.encode(texts, 7)
+    assert ids.tolist() == [i for t in texts for i in [*reference_ids(path, t), 7]]
+    assert len(given) < len(words) / 2
