@@ -24,6 +24,8 @@ from kestrel.session import create_file, delete_file, list_names, list_sizes, pa
 
 #: Files below the first size are packed, into files of about the second.
 SMALL_FILE, PACKED_FILE = 64 << 20, 128 << 20
+#: Parts of a packed file that tasks can read apart from each other.
+ROW_GROUP = 16 << 20
 
 
 class BatchTable:
@@ -84,7 +86,7 @@ class BatchTable:
 
     def _write(self, df: DataFrame) -> dict[str, int]:
         folder = f"data/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{folder}")
+        df.write.option("parquet.block.size", ROW_GROUP).parquet(f"{self.root}/{folder}")
         sizes = list_sizes(df.sparkSession, f"{self.root}/{folder}")
         found = {f"{folder}/{name}": size for name, size in sizes.items() if name[0] not in "_."}
         self._written |= set(found)

@@ -66,6 +66,8 @@ def disk_backed_state(spark: SparkSession) -> Iterator[None]:
     wanted = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A count of all keys would cost one more lookup for every key written.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     before = {key: spark.conf.get(key, None) for key in wanted}
     chosen = before["spark.sql.streaming.stateStore.providerClass"] not in (None, _IN_MEMORY_STATE)
@@ -257,13 +259,13 @@ def process_time_stream(
             table.append(batch_id, found.select("machine_id", "process_id", F.col("stats.s").alias("pair_sum"), F.col("stats.p").alias("pairs")))
 
     _run(per_process, add, checkpoint, mode="update")
-    latest = F.max(F.struct(F.col("batch").cast("long"), "pair_sum", "pairs")).alias("last")
+    latest = [F.max_by(c, F.col("batch").cast("long")).alias(c) for c in ("pair_sum", "pairs")]
     means = (
         table.read(spark)
         .groupBy("machine_id", "process_id")
-        .agg(latest)
+        .agg(*latest)
         .groupBy("machine_id")
-        .agg((F.sum("last.pair_sum") / F.nullif(F.sum("last.pairs"), F.lit(0))).alias("processing_time"))
+        .agg((F.sum("pair_sum") / F.nullif(F.sum("pairs"), F.lit(0))).alias("processing_time"))
         .where("processing_time is not null")
     )
     return write_once(means, "process-time-means")

@@ -6,6 +6,7 @@ import json
 import os
 from threading import Thread
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,16 @@ def test_packing_keeps_rows_and_deletes_replaced_files(spark, tmp_path):
     assert len(rows(table.read(spark))) == 21 and len(data_files(tmp_path)) == 2
 
 
+def test_several_tasks_can_read_one_packed_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "ROW_GROUP", 50_000)
+    table = BatchTable(str(tmp_path), SCHEMA)
+    for i in range(2):
+        table.append(i, spark.range(10_000).select(F.col("id").cast("int").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v")))
+    table.pack(spark)
+    (file,) = data_files(tmp_path)
+    assert pq.ParquetFile(file).num_row_groups > 1 and table.read(spark).count() == 20_000
+
+
 def test_stopped_writers_leave_no_trace(spark, tmp_path, monkeypatch):
     table = BatchTable(str(tmp_path), SCHEMA)
     for i in range(3):
