@@ -20,6 +20,9 @@ from kestrel.llm.words import WordMemo
 #: Text to encode at once: enough to share work, and little memory for its words.
 SLICE_BYTES = 200_000
 
+#: Words to remember: encoding a rare word again costs more than the some 150 bytes that it takes.
+_MOST_WORDS = 400_000
+
 #: A single space between two characters that no tokenizer treats as white space.
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
@@ -30,6 +33,8 @@ _JOINED = 200
 _SPACED_WORD = re.compile(r" \S(?:[^ ]*\S)?")
 #: Stands between words where white space leaves no ids.
 _MARK = "0"
+#: Tokenizers split a text between a letter and such a sign, so a word at the end of a clause is no new word.
+_CLAUSE_END = re.compile(r"[.,](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)")
 
 
 class WordEncoder(WordMemo):
@@ -57,7 +62,7 @@ class WordEncoder(WordMemo):
             self._opens[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(space)]] = True
         else:
             self._mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
-        super().__init__()
+        super().__init__(_MOST_WORDS)
 
     def _forget(self) -> None:
         self._starts = np.zeros(0, np.int64)
@@ -119,9 +124,11 @@ class WordEncoder(WordMemo):
         if self._special.search(text):
             return [text]  # these tokens are found before a text is split
         if not self._spaced:
-            return text.split(" ")
-        words = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-        return [words[0], *(" " + w for w in words[1:])]
+            return _CLAUSE_END.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
+        if "\0" in text or _WIDE_SPACE.search(text):
+            words = _SINGLE_SPACE.split(text)
+            return [words[0], *(" " + w for w in words[1:])]
+        return _CLAUSE_END.sub("\0\\g<0>", text).replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row (uint32), each text closed by ``end``, and each text's count with it.

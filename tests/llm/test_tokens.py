@@ -45,3 +45,14 @@ def test_new_words_share_calls(tokenizers_dir, name, spaced):
     ids, _ = encoder.encode(texts, 7)
     assert ids.tolist() == [i for t in texts for i in [*reference_ids(path, t), 7]]
     assert len(given) < len(words) / 2
+
+
+@pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_words_at_clause_ends_are_not_new(tokenizers_dir, name, spaced):
+    path = f"{tokenizers_dir}/{name}"
+    encoder = WordEncoder(path, spaced)
+    words = [f"{a}{b}{c}ñ" for a in "abcdefg" for b in "aeiou" for c in "xyz"]
+    texts = [f"So {end.join(words)}" for end in (" ", ", ", ". ", ".\n", "., ", "\n")]
+    ids, _ = encoder.encode(texts, 7)
+    assert ids.tolist() == [i for t in texts for i in [*reference_ids(path, t), 7]]
+    assert len(encoder._index) < 2.2 * len(words)
