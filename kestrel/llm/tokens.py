@@ -53,17 +53,20 @@ class WordEncoder(WordMemo):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = literal
-        added = [] if literal else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        self._added = [] if literal else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._spaced = spaced
         if spaced:
             space = self._tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
-            self._opens = np.zeros(1 + max(self._tokenizer.get_vocab().values()), bool)
-            self._opens[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(space)]] = True
+            vocabulary = self._tokenizer.get_vocab()
+            self._opens = np.zeros(1 + max(vocabulary.values()), bool)
+            self._opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
         else:
             self._mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
         super().__init__(_MOST_WORDS)
 
+    def _special(self, text: str) -> bool:
+        return any(token in text for token in self._added)
+
     def _forget(self) -> None:
         self._starts = np.zeros(0, np.int64)
         self._sizes = np.zeros(0, np.int64)
@@ -93,7 +96,7 @@ class WordEncoder(WordMemo):
         """As ``_encoded``, but with many words in each call; None if the ids do not tell the words apart."""
         close = "" if self._spaced else f" {_MARK} "
         texts = [close.join([*words[lo : lo + _JOINED], ""]) for lo in range(0, len(words), _JOINED)]
-        if any(map(self._special.search, texts)):
+        if any(map(self._special, texts)):
             return None
         ids, _ = self._encoded(texts, 25)
         if self._spaced:  # each word, and nothing inside it, starts with a space
@@ -121,7 +124,7 @@ class WordEncoder(WordMemo):
     def _words(self, text: str | None) -> list[str]:
         if not text:
             return []
-        if self._special.search(text):
+        if self._special(text):
             return [text]  # these tokens are found before a text is split
         if not self._spaced:
             return _CLAUSE_END.sub(r" \g<0>", text.replace("\n", " ")).split(" ")

@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 
 
+class _Numbers(dict):
+    """Gives each new key the next number when it is looked up."""
+
+    def __missing__(self, key) -> int:
+        number = self[key] = len(self)
+        return number
+
+
 class WordMemo:
     """Numbers words in the order they are first seen and lets a subclass compute features for new ones.
 
@@ -16,7 +26,7 @@ class WordMemo:
 
     def __init__(self, most_words: int = 200_000):
         self._most_words = most_words
-        self._index: dict = {}
+        self._index = _Numbers()
         self._forget()
 
     def _forget(self) -> None:
@@ -33,15 +43,13 @@ class WordMemo:
         """The number of each word, valid until the next call."""
         if len(self._index) > self._most_words:
             self._shrink()
-        found = list(map(self._index.get, words))
-        if None in found:
-            missing = [i for i, n in enumerate(found) if n is None]
-            new = list(dict.fromkeys(words[i] for i in missing))
-            self._add(new)
-            self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
-            for i in missing:
-                found[i] = self._index[words[i]]
-        return np.array(found, np.int64)
+            self._index = _Numbers(self._index)
+        known = len(self._index)
+        found = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        if len(self._index) > known:
+            new = list(islice(reversed(self._index), len(self._index) - known))
+            self._add(new[::-1])
+        return found
 
 
 def flat_words(texts: list[str | None]) -> tuple[list[str], np.ndarray]:

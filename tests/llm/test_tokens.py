@@ -8,6 +8,7 @@ import pytest
 from llm_texts import reference_ids
 
 from kestrel.llm.tokens import WordEncoder
+from kestrel.llm.words import WordMemo
 
 
 @pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
@@ -56,3 +57,26 @@ def test_words_at_clause_ends_are_not_new(tokenizers_dir, name, spaced):
     ids, _ = encoder.encode(texts, 7)
     assert ids.tolist() == [i for t in texts for i in [*reference_ids(path, t), 7]]
     assert len(encoder._index) < 2.2 * len(words)
+
+
+def test_a_memo_looks_few_times_for_a_word():
+    class Counted(str):
+        looks = 0
+
+        def __hash__(self):
+            Counted.looks += 1
+            return super().__hash__()
+
+    class Words(WordMemo):
+        def _forget(self):
+            self.added = []
+
+        def _add(self, words):
+            self.added += words
+
+    memo = Words(most_words=3)
+    assert memo.numbers([Counted(w) for w in "baba"]).tolist() == [0, 1, 0, 1]
+    assert Counted.looks <= 6  # one for each word, one more for each new one
+    assert memo.numbers(list("acdb")).tolist() == [1, 2, 3, 0]
+    assert memo.added == list("bacd")
+    assert memo.numbers(list("dd")).tolist() == [0, 0]  # it was full and began anew
